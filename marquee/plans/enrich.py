@@ -200,30 +200,34 @@ def run_enrichment(spark: SparkSession, state: EnrichmentState, provider: DataFr
     grows and a lost executor only recomputes the current step. Returns the
     final state and the number of batches run.
     """
+    enrich.check_claim_parameters(size, daily_budget, run_budget)
     files = f"{root}/files"
     log_dir = f"{root}/log_additions"
     base_log = state.log.select(*FETCH_ATTEMPTS.fieldNames())
     pending_rows = batch_rows if batch_rows is not None else spark.createDataFrame([], BATCH_ATTEMPTS)
-    state, added = finalize_all(state, pending_rows, now)
-    state = _persist_step(spark, state, added, f"{root}/step-start", base_log, log_dir)
+    state = _finalize_and_persist(spark, state, pending_rows, now, f"{root}/step-start", base_log, log_dir)
     ran = 0
     while max_batches is None or ran < max_batches:
         batch_id = f"omdb_{run_id}_{ran}"
-        control, batches, selected = enrich.claim_batch(
-            state.control, state.batches, run_id, batch_id, f"{files}/batch={batch_id}", now,
-            size, daily_budget, run_budget,
-        )
-        selected = _write(selected, f"{root}/step-{ran}/selected",
-                          "source_movie_id bigint, source_title string, estimated_release_year bigint")
-        if selected.count() == 0:
-            empty = spark.createDataFrame([], FETCH_ATTEMPTS)
-            state = _persist_step(spark, EnrichmentState(state.control, batches, state.log), empty,
-                                  f"{root}/step-{ran}/state", base_log, log_dir)
+        step = f"{root}/step-{ran}"
+        budget = enrich.remaining_budget(state.batches, run_id, now, size, daily_budget, run_budget).first()
+        # The claim holds at most ``size`` (<= 100) keys; it is written once and reused.
+        selected = _write(enrich.select_batch(enrich.eligible_work(state.control, now), budget["claim_limit"]),
+                          f"{step}/selected", "source_movie_id bigint, source_title string, "
+                          "estimated_release_year bigint")
+        claimed = selected.count()
+        uri = f"{files}/batch={batch_id}"
+        batches = enrich.reserve_batch(state.batches, selected, run_id, batch_id, uri, now)
+        if claimed == 0:
+            _write(batches, f"{step}/fetch_batches", FETCH_BATCHES)
+            state = EnrichmentState(state.control, spark.read.schema(FETCH_BATCHES).parquet(f"{step}/fetch_batches"),
+                                    state.log)
             break
+        control = enrich.mark_claimed(state.control, F.broadcast(selected), batch_id, now)
         attempts, batches = fetch_new_batches(spark, control, batches, provider, files, now, secret)
         this_batch = attempts.where(F.col("batch_id") == batch_id).select(*BATCH_ATTEMPTS.fieldNames())
-        state, added = finalize_all(EnrichmentState(control, batches, state.log), this_batch, now)
-        state = _persist_step(spark, state, added, f"{root}/step-{ran}/state", base_log, log_dir)
+        state = _finalize_and_persist(spark, EnrichmentState(control, batches, state.log), this_batch, now, step,
+                                      base_log, log_dir)
         ran += 1
         stop = state.batches.where((F.col("batch_id") == batch_id) & F.col("stop_requested")).limit(1).count() > 0
         if stop:
@@ -231,6 +235,26 @@ def run_enrichment(spark: SparkSession, state: EnrichmentState, provider: DataFr
     return state, ran
 
 
+def _finalize_and_persist(spark: SparkSession, state: EnrichmentState, rows: DataFrame, now, path: str,
+                          base_log: DataFrame, log_dir: str) -> EnrichmentState:
+    """Finalize the fetched batches and write the next state.
+
+    The batch rows and the per-batch integrity report are small and feed all
+    three writes, so they are kept in memory for the step.
+    """
+    rows = rows.persist()
+    try:
+        added, control, batches, integrity = enrich.finalize_batches(state.log, state.control, state.batches, rows,
+                                                                     now)
+        integrity.persist()
+        try:
+            return _persist_step(spark, EnrichmentState(control, batches, state.log), added, path, base_log, log_dir)
+        finally:
+            integrity.unpersist()
+    finally:
+        rows.unpersist()
+
+
 def _persist_step(spark: SparkSession, state: EnrichmentState, added: DataFrame, path: str, base_log: DataFrame,
                   log_dir: str) -> EnrichmentState:
     """Append the newly logged rows, write control and ledger, and read all of it back."""
