@@ -17,7 +17,8 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "marquee") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "marquee",
+                  driver_memory: str = "4g") -> SparkSession:
     """Create (or reuse) a session configured for marquee jobs.
 
     On a cluster the checkpoint folder comes from ``spark.checkpoint.dir``; a
@@ -26,7 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -33,8 +33,6 @@ def csv_stage_scan(spark: SparkSession, path: str, multiline: bool = True, with_
         .option("encoding", "UTF-8")
         .csv(path)
     )
-    # Unquoted empty fields arrive as ''. Only the ones written as "" are kept as
-    # text; Spark cannot tell them apart after parsing, so both stay ''.
     if with_source_file:
         df = df.withColumn("source_file", F.col("_metadata.file_path"))
         df = df.select("source_file", *RAW_REVENUE.fieldNames())
