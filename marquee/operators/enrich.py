@@ -487,6 +487,29 @@ def batch_integrity(batch_rows: DataFrame, batches: DataFrame, control: DataFram
     return out.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
+def finalize_batch(log: DataFrame, control: DataFrame, batches: DataFrame, batch_rows: DataFrame, batch_id: str,
+                   now) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Finalize one batch; returns (next log, next control, next ledger).
+
+    A batch that is 'loaded' or unknown changes nothing. A batch failing its
+    checks raises with the failing check, before anything changes.
+    """
+    state = batches.where(F.col("batch_id") == batch_id).select("status").limit(1).collect()
+    if not state or state[0]["status"] == LOADED:
+        return log, control, batches
+    added, next_control, next_batches, integrity = finalize_batches(log, control, batches, batch_rows, now,
+                                                                    only_batch=batch_id)
+    verdict = integrity.first()
+    if verdict is None or not verdict["valid"]:
+        raise BatchIntegrityError(integrity_error(verdict) if verdict else "Batch is not fetched")
+    next_log = log.select(*FETCH_ATTEMPTS.fieldNames()).unionByName(added)
+    return next_log, next_control, next_batches
+
+
+class BatchIntegrityError(RuntimeError):
+    """A fetched batch does not match its manifest or its claims."""
+
+
 def integrity_error(row) -> str | None:
     """The load error a rejected batch reports, in the order the checks run."""
     if row["valid"]:
@@ -624,15 +647,19 @@ def record_rejections(batches: DataFrame, integrity: DataFrame, stage: str = "fi
     ])
 
 
-def finalize_batches(log: DataFrame, control: DataFrame, batches: DataFrame, batch_rows: DataFrame, now
-                     ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def finalize_batches(log: DataFrame, control: DataFrame, batches: DataFrame, batch_rows: DataFrame, now,
+                     only_batch: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Validate every fetched batch, log its attempts, advance the queue and close it.
 
     Returns (log rows added, next control, next ledger, integrity report).
     Invalid batches change nothing except their recorded error; a batch
     already 'loaded' is not fetched, so finalizing again changes nothing.
+    With ``only_batch``, only that batch is checked and finalized.
     """
-    integrity = batch_integrity(batch_rows, batches, control)
+    candidates = batches if only_batch is None else batches.where(F.col("batch_id") == only_batch)
+    if only_batch is not None:
+        batch_rows = batch_rows.where(F.col("batch_id") == only_batch)
+    integrity = batch_integrity(batch_rows, candidates, control)
     valid = integrity.where("valid").select("batch_id")
     rows = valid_batch_rows(batch_rows, batches, integrity)
     added = new_log_rows(log, rows, now)

@@ -129,6 +129,29 @@ def fetch_new_batches(spark: SparkSession, control: DataFrame, batches: DataFram
     return saved, ledger
 
 
+def fetch_batch(spark: SparkSession, control: DataFrame, batches: DataFrame, provider: DataFrame, batch_id: str,
+                files_root: str, now, secret: str | None) -> tuple[DataFrame, DataFrame]:
+    """Fetch one batch; returns (its attempts, next ledger).
+
+    An unknown batch, or a batch with no file that is not 'creating' or has no
+    claimed movies, is an error. A batch that already has a file is read back.
+    """
+    found = batches.where(F.col("batch_id") == batch_id).select("status").limit(1).collect()
+    if not found:
+        raise ValueError(f"Batch does not exist: {batch_id}")
+    saved = read_batch_files(spark, files_root).where(F.col("batch_id") == batch_id)
+    if saved.limit(1).count() == 0:
+        if found[0]["status"] != enrich.CREATING:
+            raise ValueError(f"Previously saved batch file is missing: {batch_id}")
+        one = spark.createDataFrame([(batch_id,)], "batch_id string")
+        fresh = enrich.fetch_batches(control, batches, provider, now, secret, batch_ids=one)
+        if fresh.limit(1).count() == 0:
+            raise ValueError(f"No movies assigned to this batch: {batch_id}")
+        write_batch_files(fresh, files_root)
+        saved = read_batch_files(spark, files_root).where(F.col("batch_id") == batch_id)
+    return saved, enrich.batch_manifest(batches, saved)
+
+
 def enrich_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every 'creating' batch: attempts per claimed movie, saved once as NDJSON."""
     control, batches, provider = tables(spark, data_dir, "fetch_control", "fetch_batches", "provider_responses")

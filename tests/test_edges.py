@@ -257,3 +257,59 @@ def test_duplicate_ids_count_surplus_rows(spark):
          for i in ("a", "a", "a", "b", " ", None)], REVENUE_STORE)
     s = quality.layer_stats(store, "id", "bronze").first()
     assert (s["row_count"], s["missing_id_count"], s["duplicate_id_count"]) == (6, 2, 2)
+
+
+def _one_batch_state(spark):
+    control = spark.createDataFrame([
+        (k, f"m{k}", None, None, 2020, None, None, "in_progress", 0, None, None, None, None, None, None, "b", NOW)
+        for k in (1, 2)
+    ], FETCH_CONTROL)
+    ledger = _ledger(spark, [
+        ("b", "run", "u", "f", "creating", 0, 4, False, NOW, None, None, None, None),
+        ("done", "run", "u", "f", "loaded", 2, 2, False, NOW, NOW, None, None, None),
+        ("empty", "run", "u", "f", "creating", 0, 0, False, NOW, None, None, None, None),
+    ])
+    provider = spark.createDataFrame([
+        ("m1", 2020, 200, '{"Response":"True","imdbID":"tt1","Type":"movie","Year":"2020"}', False),
+    ], PROVIDER_RESPONSES)
+    return control, ledger, provider
+
+
+def test_single_batch_fetch_and_finalize(spark, tmp_path):
+    from marquee.plans.enrich import fetch_batch
+
+    control, ledger, provider = _one_batch_state(spark)
+    root = str(tmp_path / "files")
+    with pytest.raises(ValueError, match="does not exist"):
+        fetch_batch(spark, control, ledger, provider, "nope", root, NOW, None)
+    with pytest.raises(ValueError, match="No movies assigned"):
+        fetch_batch(spark, control, ledger, provider, "empty", root, NOW, None)
+    attempts, ledger2 = fetch_batch(spark, control, ledger, provider, "b", root, NOW, None)
+    assert attempts.count() == 3          # m1 found at once; m2 not found twice
+    again, _ = fetch_batch(spark, control, ledger2, provider, "b", root, NOW, None)
+    assert sorted(again.collect()) == sorted(attempts.collect())
+    ledger2 = ledger2.checkpoint()
+    log = spark.createDataFrame([], FETCH_ATTEMPTS)
+    rows = attempts.drop("attempt_no")
+    log2, control2, ledger3 = enrich.finalize_batch(log, control, ledger2, rows, "b", NOW)
+    statuses = {r["source_movie_id"]: r["status"] for r in control2.collect()}
+    assert statuses == {1: "succeeded", 2: "not_found"}
+    assert log2.count() == 3
+    by_id = {r["batch_id"]: r["status"] for r in ledger3.collect()}
+    assert by_id == {"b": "loaded", "done": "loaded", "empty": "creating"}
+    same = enrich.finalize_batch(log2, control2, ledger3.checkpoint(), rows, "b", NOW)
+    assert same[0] is log2
+    unknown = enrich.finalize_batch(log2, control2, ledger3, rows, "nope", NOW)
+    assert unknown[1] is control2
+
+
+def test_single_batch_finalize_rejects_a_short_file(spark):
+    control, ledger, _ = _one_batch_state(spark)
+    ledger = _ledger(spark, [("b", "run", "u", "f", "ready", 3, 4, False, NOW, None, None, None, None)])
+    rows = spark.createDataFrame([
+        ("a1", "b", "run", 1, "m1", 2020, NOW, 200, None, None, "succeeded", True),
+    ], "attempt_id string, batch_id string, run_id string, source_movie_id bigint, requested_title string, "
+       "requested_year bigint, requested_at timestamp, http_status bigint, error_message string, payload string, "
+       "outcome string, is_final boolean")
+    with pytest.raises(enrich.BatchIntegrityError, match="manifest"):
+        enrich.finalize_batch(spark.createDataFrame([], FETCH_ATTEMPTS), control, ledger, rows, "b", NOW)
