@@ -250,7 +250,7 @@ def run_enrichment(spark: SparkSession, state: EnrichmentState, provider: DataFr
         attempts, batches = fetch_new_batches(spark, control, batches, provider, files, now, secret)
         this_batch = attempts.where(F.col("batch_id") == batch_id).select(*BATCH_ATTEMPTS.fieldNames())
         state = _finalize_and_persist(spark, EnrichmentState(control, batches, state.log), this_batch, now, step,
-                                      base_log, log_dir)
+                                      base_log, log_dir, one_batch=True)
         ran += 1
         stop = state.batches.where((F.col("batch_id") == batch_id) & F.col("stop_requested")).limit(1).count() > 0
         if stop:
@@ -259,7 +259,7 @@ def run_enrichment(spark: SparkSession, state: EnrichmentState, provider: DataFr
 
 
 def _finalize_and_persist(spark: SparkSession, state: EnrichmentState, rows: DataFrame, now, path: str,
-                          base_log: DataFrame, log_dir: str) -> EnrichmentState:
+                          base_log: DataFrame, log_dir: str, one_batch: bool = False) -> EnrichmentState:
     """Finalize the fetched batches and write the next state.
 
     The batch rows and the per-batch integrity report are small and feed all
@@ -268,7 +268,7 @@ def _finalize_and_persist(spark: SparkSession, state: EnrichmentState, rows: Dat
     rows = rows.persist()
     try:
         added, control, batches, integrity = enrich.finalize_batches(state.log, state.control, state.batches, rows,
-                                                                     now)
+                                                                     now, small=one_batch)
         integrity.persist()
         try:
             return _persist_step(spark, EnrichmentState(control, batches, state.log), added, path, base_log, log_dir)

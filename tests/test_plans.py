@@ -6,6 +6,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -46,6 +47,13 @@ def unpartitioned_windows(text: str) -> int:
     return count
 
 
+def tree_text(df) -> str:
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain()
+    return buffer.getvalue()
+
+
 def plan_text(df) -> str:
     buffer = io.StringIO()
     with contextlib.redirect_stdout(buffer):
@@ -94,3 +102,24 @@ def test_first_and_latest_rows_aggregate_instead_of_ranking(spark, data_dir):
         text = plan_text(df)
         assert "Window" not in text
         assert "partial_min_by" in text or "partial_max_by" in text
+
+
+def test_one_batch_finalize_never_shuffles_the_log_or_the_queue(spark, data_dir):
+    from marquee.operators import enrich as ops
+    from marquee.plans.common import NOW
+
+    rows, batches, control, log = tables(spark, data_dir, "batch_attempts", "fetch_batches", "fetch_control",
+                                         "fetch_attempts")
+    one = rows.select("batch_id").where("batch_id IS NOT NULL").first()["batch_id"]
+    # Without automatic broadcasts, only the bounded batch side may be broadcast.
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        added, next_control, _, _ = ops.finalize_batches(log, control, batches, rows, NOW, only_batch=one)
+        added_plan, control_plan = tree_text(added), tree_text(next_control)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    log_joins = [ln for ln in added_plan.splitlines() if "Join [attempt_id" in ln]
+    queue_joins = [ln for ln in control_plan.splitlines() if re.search(r"Join \[source_movie_id#\d+L\], ", ln)]
+    assert log_joins and all("BroadcastHashJoin" in ln for ln in log_joins), log_joins
+    assert queue_joins and all("BroadcastHashJoin" in ln for ln in queue_joins), queue_joins
