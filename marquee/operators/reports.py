@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.text import clean_distributor, distributor_label
+from marquee.functions.text import clean_distributor, distributor_label, strip_unicode
 from marquee.operators.marts import title_fallback
 
 MONEY = "decimal(38,9)"
@@ -164,7 +164,7 @@ def revenue_by_genre(fact: DataFrame, dim_movies: DataFrame) -> DataFrame:
     genres = dim_movies.where(F.col("genres").isNotNull()).select(
         "movie_key",
         F.array_distinct(
-            F.filter(F.transform(F.split("genres", ","), lambda g: F.regexp_replace(g, r"(?U)^\s+|\s+$", "")),
+            F.filter(F.transform(F.split("genres", ","), strip_unicode),
                      lambda g: g != "")
         ).alias("genre_list"),
     )

@@ -8,7 +8,7 @@ jobs implement.
 from __future__ import annotations
 
 # Leading and trailing Unicode whitespace.
-_EDGE = r"'^[\s\p{Z}]+|[\s\p{Z}]+$'"
+_EDGE = r"'^[\s\p{Z}\x{0B}\x{85}]+|[\s\p{Z}\x{0B}\x{85}]+$'"
 
 # Run clock and reporting period of the jobs.
 NOW_SQL = "TIMESTAMPTZ '2024-02-01 06:00:00+00'"
