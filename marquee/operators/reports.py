@@ -23,10 +23,26 @@ def month_of(day: Column) -> Column:
     return F.trunc(day, "month")
 
 
+# Month partition column of a fact written by month (see ``sources.sinks``).
+FACT_MONTH_COLUMN = "revenue_date_month"
+
+
 def in_period(day: Column, start, end) -> Column:
     return (day >= F.lit(start)) & (day <= F.lit(end))
 
 
+def period_rows(fact: DataFrame, start, end) -> DataFrame:
+    """Fact rows dated within [start, end].
+
+    When the fact is a month-partitioned table, the matching month predicate is
+    added too, so only the period's partitions are listed and read.
+    """
+    rows = fact.where(in_period(F.col("revenue_date"), start, end))
+    if FACT_MONTH_COLUMN in fact.columns:
+        rows = rows.where(in_period(F.col(FACT_MONTH_COLUMN), F.trunc(F.lit(start), "month"), end))
+    return rows
+
+
 def _titles(titles: DataFrame) -> DataFrame:
     """Key → display title lookup (``movie_titles`` output)."""
     return titles.select("movie_key", "_known_title")
@@ -48,7 +64,7 @@ def _attach_name(df: DataFrame, dim_distributors: DataFrame) -> DataFrame:
 
 def revenue_trend_daily(fact: DataFrame, start, end) -> DataFrame:
     """Per day of the period with rows: revenue, rows and distinct movies."""
-    rows = fact.where(in_period(F.col("revenue_date"), start, end))
+    rows = period_rows(fact, start, end)
     return rows.groupBy("revenue_date").agg(
         F.sum("revenue").cast(MONEY).alias("revenue"),
         F.count(F.lit(1)).cast("bigint").alias("row_count"),
@@ -72,7 +88,7 @@ def revenue_trend_monthly(fact: DataFrame, dim_distributors: DataFrame) -> DataF
 
 def movie_ranking(fact: DataFrame, titles: DataFrame, start, end, k: int = 10) -> DataFrame:
     """Top ``k`` movies by revenue in the period; a NULL key is one group; ties by key, NULL last."""
-    per_movie = fact.where(in_period(F.col("revenue_date"), start, end)).groupBy("movie_key").agg(
+    per_movie = period_rows(fact, start, end).groupBy("movie_key").agg(
         F.sum("revenue").cast(MONEY).alias("revenue")
     )
     top = per_movie.orderBy(F.col("revenue").desc(), F.col("movie_key").asc_nulls_last()).limit(k)
@@ -86,7 +102,7 @@ def movie_ranking(fact: DataFrame, titles: DataFrame, start, end, k: int = 10) -
 
 def distributor_ranking(fact: DataFrame, dim_distributors: DataFrame, start, end, k: int = 10) -> DataFrame:
     """Top ``k`` distributor names by revenue in the period ('Unknown' merges missing names)."""
-    per_key = fact.where(in_period(F.col("revenue_date"), start, end)).groupBy("distributor_key").agg(
+    per_key = period_rows(fact, start, end).groupBy("distributor_key").agg(
         F.sum("revenue").alias("revenue")
     )
     per_name = _attach_name(per_key, dim_distributors).groupBy("distributor_name").agg(

@@ -76,7 +76,8 @@ def write_marts(spark: SparkSession, layers: dict[str, DataFrame], root: str) ->
     movies = read_back(spark, f"{root}/silver_movies", marts.SILVER_MOVIES_COLUMNS)
     dmovie = read_back(spark, f"{root}/dim_movie", marts.DIM_MOVIE_COLUMNS)
     ddist = read_back(spark, f"{root}/dim_distributor", ["distributor_key", "distributor_name"])
-    fact = read_back(spark, f"{root}/fact_daily_revenue", marts.FACT_COLUMNS)
+    # The month column stays on the fact so period filters can prune partitions.
+    fact = read_back(spark, f"{root}/fact_daily_revenue", marts.FACT_COLUMNS + ["revenue_date_month"])
     firsts = marts.first_source_title(silver)
     report = marts.report_movie_revenue(fact, dmovie, ddist, firsts)
     return {

@@ -123,3 +123,23 @@ def test_one_batch_finalize_never_shuffles_the_log_or_the_queue(spark, data_dir)
     queue_joins = [ln for ln in control_plan.splitlines() if re.search(r"Join \[source_movie_id#\d+L\], ", ln)]
     assert log_joins and all("BroadcastHashJoin" in ln for ln in log_joins), log_joins
     assert queue_joins and all("BroadcastHashJoin" in ln for ln in queue_joins), queue_joins
+
+
+def test_period_filter_prunes_month_partitions_of_a_written_fact(spark, data_dir):
+    import datetime as dt
+
+    from marquee.operators import reports as report_ops
+    from marquee.session import work_dir
+    from marquee.sources.sinks import partitioned_table_sink, read_back
+
+    store, log = tables(spark, data_dir, "revenue_store", "fetch_attempts")
+    fact = marts.build_layers(store, log)["fact_daily_revenue"]
+    out = work_dir(spark, "pruning")
+    partitioned_table_sink(fact, out, time_col="revenue_date", cluster_by=["movie_key"])
+    written = read_back(spark, out, marts.FACT_COLUMNS + ["revenue_date_month"])
+    daily = report_ops.revenue_trend_daily(written, dt.date(2023, 1, 1), dt.date(2023, 12, 31))
+    text = plan_text(daily)
+    assert "PartitionFilters: [isnotnull(revenue_date_month" in text
+    assert "revenue_date_month" in text and ">= 2023-01-01" in text
+    unpruned = report_ops.revenue_trend_daily(fact, dt.date(2023, 1, 1), dt.date(2023, 12, 31))
+    assert sorted(daily.collect()) == sorted(unpruned.collect())
