@@ -46,16 +46,18 @@ def quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
     return read_or_empty(spark, f"{state_dir}/quarantine", QUARANTINE_SCHEMA)
 
 
-def current_store(spark: SparkSession, state_dir: str, base_store: DataFrame, ids: DataFrame | None = None
-                  ) -> DataFrame:
+def current_store(spark: SparkSession, state_dir: str, base_store: DataFrame, ids: DataFrame | None = None,
+                  after_epoch: int = -1) -> DataFrame:
     """Every id at its newest state: the base row unless a committed delta replaced it.
 
     Only deltas of committed epochs count, so a half-written delta of a crashed
     micro-batch is ignored until that micro-batch is replayed. With ``ids``,
     only those ids are resolved: both inputs are semi-joined before the
-    grouping, so resolving a file's ids never shuffles the whole store.
+    grouping, so resolving a file's ids never shuffles the whole store. A base
+    produced by ``compact_store`` already holds the deltas up to its epoch;
+    pass that epoch as ``after_epoch``.
     """
-    committed = ledger(spark, state_dir).select("epoch").distinct()
+    committed = ledger(spark, state_dir).where(F.col("epoch") > after_epoch).select("epoch").distinct()
     deltas = read_or_empty(spark, f"{state_dir}/deltas", DELTA_SCHEMA).join(committed, "epoch", "left_semi")
     base = base_store.select(*REVENUE_STORE.fieldNames(), F.lit(-1).cast("bigint").alias("epoch"))
     deltas = deltas.select(*DELTA_SCHEMA.fieldNames())
@@ -69,7 +71,7 @@ def current_store(spark: SparkSession, state_dir: str, base_store: DataFrame, id
 
 
 def _apply_batch(spark: SparkSession, batch: DataFrame, epoch: int, state_dir: str, base_store: DataFrame,
-                 load_hour: int) -> None:
+                 load_hour: int, after_epoch: int = -1) -> None:
     done = ledger(spark, state_dir)
     if done.where(F.col("epoch") == epoch).limit(1).count() > 0:
         return
@@ -83,7 +85,8 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, epoch: int, state_dir: s
         bad.select(*QUARANTINE_SCHEMA.fieldNames()).write.mode("append").parquet(f"{state_dir}/quarantine")
     if accepted:
         updates = ingest.file_updates(fresh.where(F.col("source_file").isin(accepted)), load_hour)
-        touched = current_store(spark, state_dir, base_store, ids=updates.select("id").distinct())
+        touched = current_store(spark, state_dir, base_store, ids=updates.select("id").distinct(),
+                                after_epoch=after_epoch)
         delta = ingest.upsert_changed(touched, updates).withColumn("epoch", F.lit(epoch).cast("bigint"))
         delta.write.mode("overwrite").parquet(f"{state_dir}/deltas/epoch={epoch}")
     entries = spark.createDataFrame([(epoch, r["source_file"], r["status"], r["error"]) for r in verdicts],
@@ -91,13 +94,31 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, epoch: int, state_dir: s
     entries.write.mode("append").parquet(f"{state_dir}/ledger")
 
 
+def compact_store(spark: SparkSession, state_dir: str, base_store: DataFrame, target: str,
+                  after_epoch: int = -1) -> int:
+    """Fold the base and every committed delta into a new base table at ``target``.
+
+    The new base is written partitioned by revenue month and clustered by id.
+    Returns the last epoch it contains; pass it as ``after_epoch`` together
+    with the new base from then on. Old deltas are left in place.
+    """
+    from marquee.sources.sinks import partitioned_table_sink
+
+    last = ledger(spark, state_dir).agg(F.max("epoch").alias("e")).first()["e"]
+    last = after_epoch if last is None else int(last)
+    store = current_store(spark, state_dir, base_store, after_epoch=after_epoch)
+    partitioned_table_sink(store, target, time_col="date", grain="month", cluster_by=["id"])
+    return last
+
+
 def start_revenue_ingest(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
                          base_store: DataFrame, load_hour: int = ingest.DEFAULT_LOAD_HOUR,
-                         files_per_batch: int = 1, available_now: bool = True):
+                         files_per_batch: int = 1, available_now: bool = True, after_epoch: int = -1):
     """Start the stream over ``landing_dir``; returns the running query.
 
     ``files_per_batch`` files are read per micro-batch (one by default, so each
-    daily file is applied on its own, in arrival order).
+    daily file is applied on its own, in arrival order). ``after_epoch`` is the
+    last epoch folded into ``base_store`` by ``compact_store``.
     """
     stream = (
         spark.readStream.schema(REVENUE_FEED)
@@ -106,14 +127,16 @@ def start_revenue_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
         .select(*REVENUE_FEED.fieldNames())
     )
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
-        lambda batch, epoch: _apply_batch(spark, batch, epoch, state_dir, base_store, load_hour)
+        lambda batch, epoch: _apply_batch(spark, batch, epoch, state_dir, base_store, load_hour, after_epoch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def ingest_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
-                  base_store: DataFrame, load_hour: int = ingest.DEFAULT_LOAD_HOUR) -> DataFrame:
+                  base_store: DataFrame, load_hour: int = ingest.DEFAULT_LOAD_HOUR, after_epoch: int = -1
+                  ) -> DataFrame:
     """Apply every landed file not applied yet and return the resulting store."""
-    run_until_drained(start_revenue_ingest(spark, landing_dir, state_dir, checkpoint_dir, base_store, load_hour))
-    return current_store(spark, state_dir, base_store)
+    run_until_drained(start_revenue_ingest(spark, landing_dir, state_dir, checkpoint_dir, base_store, load_hour,
+                                           after_epoch=after_epoch))
+    return current_store(spark, state_dir, base_store, after_epoch=after_epoch)
