@@ -172,12 +172,16 @@ def finalize_all(state: EnrichmentState, batch_rows: DataFrame, now) -> tuple[En
 
 
 def finalize_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finalize every fetched batch and return the next work queue (log and ledger written too)."""
+    """Finalize every fetched batch and return the next work queue.
+
+    The ledger is written whole; the append-only log gets only its new rows
+    (``fetch_attempts_added``), so finalizing never rewrites the log.
+    """
     rows, batches, control, log = tables(spark, data_dir, "batch_attempts", "fetch_batches", "fetch_control",
                                          "fetch_attempts")
-    state, _ = finalize_all(EnrichmentState(control, batches, log), rows, NOW)
+    state, added = finalize_all(EnrichmentState(control, batches, log), rows, NOW)
     root = work_dir(spark, "finalize_batch")
-    state.log.write.parquet(f"{root}/fetch_attempts")
+    added.write.parquet(f"{root}/fetch_attempts_added")
     state.batches.write.parquet(f"{root}/fetch_batches")
     return _write(state.control, f"{root}/fetch_control", FETCH_CONTROL)
 
@@ -190,9 +194,9 @@ def resume_interrupted_run(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "resume_run")
     fetched, ledger = fetch_new_batches(spark, control, batches, provider, f"{root}/files", NOW, PROVIDER_KEY)
     all_rows = rows.unionByName(fetched.select(*BATCH_ATTEMPTS.fieldNames()))
-    state, _ = finalize_all(EnrichmentState(control, ledger, log), all_rows, NOW)
+    state, added = finalize_all(EnrichmentState(control, ledger, log), all_rows, NOW)
     state.batches.write.parquet(f"{root}/fetch_batches")
-    state.log.write.parquet(f"{root}/fetch_attempts")
+    added.write.parquet(f"{root}/fetch_attempts_added")
     return _write(state.control, f"{root}/fetch_control", FETCH_CONTROL)
 
 
