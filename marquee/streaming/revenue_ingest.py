@@ -30,6 +30,8 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 DELTA_SCHEMA = T.StructType(REVENUE_STORE.fields + [T.StructField("epoch", T.LongType())])
+# Month partition column of a base written by ``compact_store``.
+BASE_MONTH_COLUMN = "date_month"
 QUARANTINE_SCHEMA = T.StructType(
     REVENUE_FEED.fields + [T.StructField(f"bad_{c}", T.BooleanType())
                            for c in ("id", "title", "date", "revenue", "theaters")]
@@ -59,11 +61,18 @@ def current_store(spark: SparkSession, state_dir: str, base_store: DataFrame, id
     """
     committed = ledger(spark, state_dir).where(F.col("epoch") > after_epoch).select("epoch").distinct()
     deltas = read_or_empty(spark, f"{state_dir}/deltas", DELTA_SCHEMA).join(committed, "epoch", "left_semi")
-    base = base_store.select(*REVENUE_STORE.fieldNames(), F.lit(-1).cast("bigint").alias("epoch"))
     deltas = deltas.select(*DELTA_SCHEMA.fieldNames())
+    base = base_store
     if ids is not None:
-        base = base.join(ids, "id", "left_semi")
+        if BASE_MONTH_COLUMN in base_store.columns:
+            # Two phases on a month-partitioned base: an id-only scan finds the months
+            # holding the ids, then full rows are read from those months only.
+            hits = base_store.select("id", BASE_MONTH_COLUMN).join(ids, "id", "left_semi")
+            base = base_store.join(hits, ["id", BASE_MONTH_COLUMN], "left_semi")
+        else:
+            base = base_store.join(ids, "id", "left_semi")
         deltas = deltas.join(ids, "id", "left_semi")
+    base = base.select(*REVENUE_STORE.fieldNames(), F.lit(-1).cast("bigint").alias("epoch"))
     versions = base.unionByName(deltas)
     others = [c for c in REVENUE_STORE.fieldNames() if c != "id"]
     newest = versions.groupBy("id").agg(F.max_by(F.struct(*others), F.col("epoch")).alias("r"))
@@ -98,16 +107,19 @@ def compact_store(spark: SparkSession, state_dir: str, base_store: DataFrame, ta
                   after_epoch: int = -1) -> int:
     """Fold the base and every committed delta into a new base table at ``target``.
 
-    The new base is written partitioned by revenue month and clustered by id.
-    Returns the last epoch it contains; pass it as ``after_epoch`` together
-    with the new base from then on. Old deltas are left in place.
+    The new base is written partitioned by revenue month and clustered by id;
+    read it back whole (keeping its ``date_month`` column) so that later
+    micro-batches read only the months their ids live in. Returns the last
+    epoch it contains; pass it as ``after_epoch`` together with the new base
+    from then on. Old deltas are left in place.
     """
     from marquee.sources.sinks import partitioned_table_sink
 
     last = ledger(spark, state_dir).agg(F.max("epoch").alias("e")).first()["e"]
     last = after_epoch if last is None else int(last)
     store = current_store(spark, state_dir, base_store, after_epoch=after_epoch)
-    partitioned_table_sink(store, target, time_col="date", grain="month", cluster_by=["id"])
+    partitioned_table_sink(store, target, time_col="date", grain="month", cluster_by=["id"],
+                           partition_col=BASE_MONTH_COLUMN)
     return last
 
 
