@@ -73,3 +73,35 @@ def test_migration_adds_columns_and_backfills_every_key(spark, sf001):
     assert migrated.count() == store.count()
     assert migrated.where(F.col("source_movie_id").isNull()).count() == 0
     assert migrated.where(F.col("source_file").isNotNull()).count() == 0
+
+
+def test_csv_scan_keeps_quoted_newlines_quotes_and_empty_text(spark, tmp_path):
+    from marquee.sources.csv import csv_stage_scan
+
+    # Made-up staged file for the test.
+    text = (
+        "id,date,title,revenue,theaters,distributor\n"
+        'r1,2020-01-03,"Two\nlines",100.50,,""\n'
+        'r2,2020-01-04,"Say ""hi""",7,3,\n'
+        "r3,2020-01-05,Ünïcode ,1,2, D \n"
+    )
+    (tmp_path / "box_office_20240201.csv").write_text(text, encoding="utf-8")
+    rows = {r["id"]: r for r in csv_stage_scan(spark, str(tmp_path)).collect()}
+    assert rows["r1"]["title"] == "Two\nlines" and rows["r1"]["theaters"] is None
+    assert rows["r1"]["distributor"] == ""          # quoted empty text stays text
+    assert rows["r2"]["title"] == 'Say "hi"' and rows["r2"]["distributor"] is None
+    assert rows["r3"]["title"] == "Ünïcode " and rows["r3"]["distributor"] == " D "
+    assert rows["r3"]["source_file"].endswith("box_office_20240201.csv")
+
+
+def test_csv_scan_fails_on_a_malformed_row(spark, tmp_path):
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    from marquee.sources.csv import csv_stage_scan
+
+    (tmp_path / "bad.csv").write_text("id,date,title,revenue,theaters,distributor\nr1,2020-01-03,a,1,2,d,extra\n",
+                                      encoding="utf-8")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        csv_stage_scan(spark, str(tmp_path)).collect()
