@@ -221,7 +221,8 @@ def run_enrichment(spark: SparkSession, state: EnrichmentState, provider: DataFr
                    run_budget: int = enrich.DEFAULT_RUN_BUDGET) -> tuple[EnrichmentState, int]:
     """Claim, fetch and finalize batches until nothing is claimed or a batch asks to stop.
 
-    Fetched but unfinalized batches (``batch_rows``) are finalized first. After
+    An interrupted run is resumed first: batches left 'creating' are fetched,
+    then every fetched batch (those and ``batch_rows``) is finalized. After
     every step the work queue and ledger are written and read back and only the
     newly logged attempts are appended to the log folder, so the plan never
     grows and a lost executor only recomputes the current step. Returns the
@@ -232,7 +233,10 @@ def run_enrichment(spark: SparkSession, state: EnrichmentState, provider: DataFr
     log_dir = f"{root}/log_additions"
     base_log = state.log.select(*FETCH_ATTEMPTS.fieldNames())
     pending_rows = batch_rows if batch_rows is not None else spark.createDataFrame([], BATCH_ATTEMPTS)
-    state = _finalize_and_persist(spark, state, pending_rows, now, f"{root}/step-start", base_log, log_dir)
+    fetched, ledger = fetch_new_batches(spark, state.control, state.batches, provider, files, now, secret)
+    pending_rows = pending_rows.unionByName(fetched.select(*BATCH_ATTEMPTS.fieldNames()))
+    state = _finalize_and_persist(spark, EnrichmentState(state.control, ledger, state.log), pending_rows, now,
+                                  f"{root}/step-start", base_log, log_dir)
     ran = 0
     while max_batches is None or ran < max_batches:
         batch_id = f"omdb_{run_id}_{ran}"
@@ -251,8 +255,8 @@ def run_enrichment(spark: SparkSession, state: EnrichmentState, provider: DataFr
                                     state.log)
             break
         control = enrich.mark_claimed(state.control, F.broadcast(selected), batch_id, now)
-        attempts, batches = fetch_new_batches(spark, control, batches, provider, files, now, secret)
-        this_batch = attempts.where(F.col("batch_id") == batch_id).select(*BATCH_ATTEMPTS.fieldNames())
+        attempts, batches = fetch_batch(spark, control, batches, provider, batch_id, files, now, secret)
+        this_batch = attempts.select(*BATCH_ATTEMPTS.fieldNames())
         state = _finalize_and_persist(spark, EnrichmentState(control, batches, state.log), this_batch, now, step,
                                       base_log, log_dir, one_batch=True)
         ran += 1

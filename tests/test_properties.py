@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -90,3 +91,28 @@ def test_odd_tables_keep_every_revenue_row_in_every_layer(spark):
     assert layers["silver_revenue"].count() == n
     assert layers["fact_daily_revenue"].count() == n
     assert layers["report_movie_revenue"].count() == n
+
+
+def test_enrichment_loop_resumes_then_stays_within_budget(spark):
+    from marquee.plans.enrich import EnrichmentState, run_enrichment
+    from marquee.session import work_dir
+
+    control, batches, provider, log, rows = tables(
+        spark, _dir(), "fetch_control", "fetch_batches", "provider_responses", "fetch_attempts", "batch_attempts")
+    before = {r["batch_id"]: r["status"] for r in batches.collect()}
+    state, ran = run_enrichment(spark, EnrichmentState(control, batches, log), provider, work_dir(spark, "loop_test"),
+                                "loop", NOW, PROVIDER_KEY, batch_rows=rows)
+    after = {r["batch_id"]: r for r in state.batches.collect()}
+    for batch_id, status in before.items():
+        if status in ("creating", "ready", "loading"):
+            # Left behind by the interrupted run: loaded now, or rejected with the failing check.
+            assert after[batch_id]["status"] == "loaded" or after[batch_id]["last_error"] is not None, batch_id
+    new = [r for b, r in after.items() if b.startswith("omdb_loop_")]
+    assert len(new) >= ran
+    assert all(r["status"] == "loaded" for r in new)
+    day = dt.date(2024, 2, 1)
+    spent = sum((r["requests_used"] if r["status"] == "loaded" else r["reserved_requests"]) or 0
+                for r in after.values() if r["created_at"] is not None and r["created_at"].date() == day)
+    assert spent <= 900
+    claimed = state.control.where(F.col("active_batch_id").startswith("omdb_loop_")).count()
+    assert claimed == 0
