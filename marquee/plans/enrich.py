@@ -130,25 +130,33 @@ def fetch_new_batches(spark: SparkSession, control: DataFrame, batches: DataFram
 
 
 def fetch_batch(spark: SparkSession, control: DataFrame, batches: DataFrame, provider: DataFrame, batch_id: str,
-                files_root: str, now, secret: str | None) -> tuple[DataFrame, DataFrame]:
+                files_root: str, now, secret: str | None, new_batch: bool = False) -> tuple[DataFrame, DataFrame]:
     """Fetch one batch; returns (its attempts, next ledger).
 
     An unknown batch, or a batch with no file that is not 'creating' or has no
     claimed movies, is an error. A batch that already has a file is read back.
+    ``new_batch`` tells that the batch was just claimed (so it is 'creating' and
+    has no file yet), which skips those lookups.
     """
-    found = batches.where(F.col("batch_id") == batch_id).select("status").limit(1).collect()
-    if not found:
-        raise ValueError(f"Batch does not exist: {batch_id}")
-    saved = read_batch_files(spark, files_root).where(F.col("batch_id") == batch_id)
-    if saved.limit(1).count() == 0:
-        if found[0]["status"] != enrich.CREATING:
-            raise ValueError(f"Previously saved batch file is missing: {batch_id}")
+    def saved_rows() -> DataFrame:
+        return read_batch_files(spark, files_root).where(F.col("batch_id") == batch_id)
+
+    saved = None
+    if not new_batch:
+        found = batches.where(F.col("batch_id") == batch_id).select("status").limit(1).collect()
+        if not found:
+            raise ValueError(f"Batch does not exist: {batch_id}")
+        saved = saved_rows()
+        if saved.limit(1).count() == 0:
+            if found[0]["status"] != enrich.CREATING:
+                raise ValueError(f"Previously saved batch file is missing: {batch_id}")
+            saved = None
+    if saved is None:
         one = spark.createDataFrame([(batch_id,)], "batch_id string")
-        fresh = enrich.fetch_batches(control, batches, provider, now, secret, batch_ids=one)
-        if fresh.limit(1).count() == 0:
+        write_batch_files(enrich.fetch_batches(control, batches, provider, now, secret, batch_ids=one), files_root)
+        saved = saved_rows()
+        if saved.limit(1).count() == 0:
             raise ValueError(f"No movies assigned to this batch: {batch_id}")
-        write_batch_files(fresh, files_root)
-        saved = read_batch_files(spark, files_root).where(F.col("batch_id") == batch_id)
     return saved, enrich.batch_manifest(batches, saved)
 
 
@@ -255,7 +263,8 @@ def run_enrichment(spark: SparkSession, state: EnrichmentState, provider: DataFr
                                     state.log)
             break
         control = enrich.mark_claimed(state.control, F.broadcast(selected), batch_id, now)
-        attempts, batches = fetch_batch(spark, control, batches, provider, batch_id, files, now, secret)
+        attempts, batches = fetch_batch(spark, control, batches, provider, batch_id, files, now, secret,
+                                        new_batch=True)
         this_batch = attempts.select(*BATCH_ATTEMPTS.fieldNames())
         state = _finalize_and_persist(spark, EnrichmentState(control, batches, state.log), this_batch, now, step,
                                       base_log, log_dir, one_batch=True)
