@@ -35,6 +35,7 @@ BASE_MONTH_COLUMN = "date_month"
 QUARANTINE_SCHEMA = T.StructType(
     REVENUE_FEED.fields + [T.StructField(f"bad_{c}", T.BooleanType())
                            for c in ("id", "title", "date", "revenue", "theaters")]
+    + [T.StructField("error", T.StringType()), T.StructField("epoch", T.LongType())]
 )
 
 
@@ -44,7 +45,7 @@ def ledger(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Rows of rejected files that broke a row rule, with a flag per rule."""
+    """Every row of every rejected file, with a flag per row rule and the file's load error."""
     return read_or_empty(spark, f"{state_dir}/quarantine", QUARANTINE_SCHEMA)
 
 
@@ -90,8 +91,13 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, epoch: int, state_dir: s
     accepted = [r["source_file"] for r in verdicts if r["status"] == "accepted"]
     rejected = [r["source_file"] for r in verdicts if r["status"] != "accepted"]
     if rejected:
-        bad = ingest.invalid_rows(fresh.where(F.col("source_file").isin(rejected)))
-        bad.select(*QUARANTINE_SCHEMA.fieldNames()).write.mode("append").parquet(f"{state_dir}/quarantine")
+        errors = spark.createDataFrame([(r["source_file"], r["error"]) for r in verdicts if r["status"] != "accepted"],
+                                       "source_file string, error string")
+        held = ingest.rule_flags(fresh.where(F.col("source_file").isin(rejected))).join(
+            F.broadcast(errors), "source_file", "left")
+        # The epoch is the folder name, so a replayed micro-batch rewrites its own rows.
+        (held.select(*[c for c in QUARANTINE_SCHEMA.fieldNames() if c != "epoch"])
+         .write.mode("overwrite").parquet(f"{state_dir}/quarantine/epoch={epoch}"))
     if accepted:
         updates = ingest.file_updates(fresh.where(F.col("source_file").isin(accepted)), load_hour)
         touched = current_store(spark, state_dir, base_store, ids=updates.select("id").distinct(),
