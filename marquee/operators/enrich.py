@@ -246,13 +246,20 @@ def budget_by_run(batches: DataFrame, size: int = DEFAULT_BATCH_SIZE, daily_budg
 
 
 def remaining_budget(batches: DataFrame, run_id: str, now, size: int = DEFAULT_BATCH_SIZE,
-                     daily_budget: int = DEFAULT_DAILY_BUDGET, run_budget: int = DEFAULT_RUN_BUDGET) -> DataFrame:
-    """One row: day_spent, run_spent, remaining and the claim limit for ``run_id`` at ``now``."""
+                     daily_budget: int = DEFAULT_DAILY_BUDGET, run_budget: int = DEFAULT_RUN_BUDGET,
+                     batch_id: str | None = None) -> DataFrame:
+    """One row: day_spent, run_spent, remaining and the claim limit for ``run_id`` at ``now``.
+
+    With ``batch_id``, ``batch_known`` also tells whether the ledger already
+    holds that batch, in the same pass.
+    """
     today = F.to_date(F.lit(now).cast("timestamp"))
     spend = batch_spend(batches)
+    known = F.count_if(F.col("batch_id") == batch_id) > 0 if batch_id is not None else F.lit(False)
     row = batches.agg(
         F.coalesce(F.sum(F.when(F.to_date("created_at") == today, spend)), F.lit(0)).cast("bigint").alias("day_spent"),
         F.coalesce(F.sum(F.when(F.col("run_id") == run_id, spend)), F.lit(0)).cast("bigint").alias("run_spent"),
+        known.alias("batch_known"),
     )
     remaining = F.least(F.lit(daily_budget) - F.col("day_spent"), F.lit(run_budget) - F.col("run_spent")).cast("bigint")
     return row.withColumn("remaining", remaining).withColumn(
@@ -324,12 +331,11 @@ def claim_batch(control: DataFrame, batches: DataFrame, run_id: str, batch_id: s
     the claim limit (one number) reaches the driver.
     """
     check_claim_parameters(size, daily_budget, run_budget)
-    known = batches.where(F.col("batch_id") == batch_id).limit(1).count() > 0
-    if known:
+    budget = remaining_budget(batches, run_id, now, size, daily_budget, run_budget, batch_id=batch_id).first()
+    if budget["batch_known"]:
         empty = control.limit(0).select("source_movie_id", "source_title", "estimated_release_year")
         return control, batches, empty
-    limit = remaining_budget(batches, run_id, now, size, daily_budget, run_budget).first()["claim_limit"]
-    selected = select_batch(eligible_work(control, now), limit)
+    selected = select_batch(eligible_work(control, now), budget["claim_limit"])
     return (
         mark_claimed(control, selected, batch_id, now),
         reserve_batch(batches, selected, run_id, batch_id, file_uri, now),
