@@ -21,8 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     root = work_dir(spark, "components")
     schema = "a long, b long"  # a > b
     step, before = 0, None
-    now = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), (F.col("a") + F.col("b")).alias("s"))
-    now = now.where("s is not null and a != b").select("a", "b").distinct()
+    now = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     while True:
         now.write.parquet(f"{root}/{step}")
         now = spark.read.schema(schema).parquet(f"{root}/{step}")
