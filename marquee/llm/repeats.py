@@ -46,6 +46,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     low = np.uint64(64 - (count * BLOCK_BYTES + 1).bit_length())
     schema = put_fields(docs.schema, "kept_text string, n_words long, n_removed long")
 
+    nothing = no_rows(ASKED)
+
     def sketch(batches):
         for batch in batches:
             for block, rows in zip(batch["block"].to_pylist(), batch["rows"], strict=True):
@@ -56,7 +58,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def estimated(left: pa.Table, right: pa.Table) -> pa.Table:
         """Ask about the windows whose anchor has no cell with a count of one."""
         if not len(left) or not len(right):
-            return no_rows(ASKED)
+            return nothing
         hashes, starts, anchors, of = _windows(find_words(unpack(left["rows"][0])["text"]), window)
         crowded = _among(_cells(anchors, low), _keys(right)).reshape(ROWS, -1).all(axis=0)
         keys, counts = np.unique(hash_runs(hashes, window)[starts[crowded[of]]], return_counts=True)
