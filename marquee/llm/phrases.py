@@ -19,27 +19,22 @@ from marquee.llm.words import mix, put_columns, put_fields
 MINIMA = 64
 #: Hex digits that a fingerprint keeps of each minimum.
 DIGITS = 4
-_SALTS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64))
+_SALTS = (mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
+_SPREAD = np.uint32(0x9E3779B1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def phrase_ends(text: str) -> list[int]:
     """Where the phrases of a text end; the last one may be an earlier phrase again."""
     seen: set[str] = set()
-    ends, start, size, n = [], 0, 1, len(text)
-    # Every part of a phrase from its start is a phrase too, so the search may begin at the length of the last one.
-    while start < n:
-        if text[start : start + size] in seen:
-            size += 1
-            while start + size <= n and text[start : start + size] in seen:
-                size += 1
-        else:
-            while size > 1 and text[start : start + size - 1] not in seen:
-                size -= 1
-        seen.add(text[start : start + size])
-        start += size
-        ends.append(min(start, n))
-    return ends
+    ends, piece = [], ""
+    for end, character in enumerate(text, 1):
+        piece += character
+        if piece not in seen:
+            seen.add(piece)
+            ends.append(end)
+            piece = ""
+    return [*ends, len(text)] if piece else ends
 
 
 def fingerprint(text: str | None) -> str:
@@ -56,10 +51,11 @@ def fingerprint(text: str | None) -> str:
         rest = rest[starts[rest] + i < ends[rest]]
         hashes[rest] = (hashes[rest] ^ codes[starts[rest] + i]) * _STEP
         hashes[rest] ^= hashes[rest] >> np.uint64(29)
-    least = np.full(MINIMA, np.uint64(2**64 - 1))
-    for a in range(0, len(hashes), 4096):
-        least = np.minimum(least, ((hashes[a : a + 4096, None] ^ _SALTS) * _STEP).min(axis=0))
-    return mix(least).astype(">u2").tobytes().hex()
+    hashes = (hashes >> np.uint64(32)).astype(np.uint32)  # half the bits are enough for 64 minima, and much faster
+    least = np.full(MINIMA, np.uint32(2**32 - 1))
+    for a in range(0, len(hashes), 1024):
+        least = np.minimum(least, ((hashes[a : a + 1024, None] ^ _SALTS) * _SPREAD).min(axis=0))
+    return mix(least.astype(np.uint64)).astype(">u2").tobytes().hex()
 
 
 def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
