@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import benchmarks, languages, mixing, repeats, simhash
 from marquee.llm.queries import read
-from marquee.session import work_dir
+from marquee.session import prepare, work_dir
 
 
 INPUTS = ("doc_id", "text", "lang", "source")
@@ -19,6 +19,7 @@ INPUTS = ("doc_id", "text", "lang", "source")
 
 def set_aside(docs: DataFrame) -> tuple[DataFrame, list]:
     """``docs`` with neutral names for columns that no operator reads, so results can't replace them, and the way back."""
+    prepare(docs.sparkSession)
     names = {c: f"_column{i}" for i, c in enumerate(docs.columns) if c not in INPUTS}
     return docs.withColumnsRenamed(names), [F.col(names.get(c, c)).alias(c) for c in docs.columns]
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import benchmarks, html_text, language_model, languages, mixing, repeats, simhash, token_lengths, urls
+from marquee.session import prepare
 
 #: Host, path and verdict of the rules for crawled pages.
 URL_RULES = [
@@ -18,6 +19,7 @@ URL_RULES = [
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    prepare(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
