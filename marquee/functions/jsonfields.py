@@ -6,9 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar, HTML or empty text)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+def json_object(text: Column) -> Column:
+    """The text's JSON object written anew, without escapes that hide text; NULL if it isn't just one object.
+
+    The text is parsed as a field between others, so nothing may follow the object.
+    """
+    framed = F.concat(F.lit('{"body":'), text, F.lit(',"end":1}'))
+    whole = F.try_parse_json(framed)
+    body = F.try_variant_get(whole, "$.body", "variant")
+    alone = F.try_variant_get(whole, "$.end", "int").isNotNull() & (F.size(F.json_object_keys(framed)) == 2)
+    return F.when(alone & F.schema_of_variant(body).startswith("OBJECT"), F.to_json(body))
 
 
 def scalar_field(text: Column, field: str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.jsonfields import is_json_object, text_field
+from marquee.functions.jsonfields import json_object, text_field
 from marquee.functions.text import strip_unicode
 from marquee.schemas import BATCH_ATTEMPTS, FETCH_ATTEMPTS, FETCH_BATCHES, FETCH_CONTROL
 
@@ -72,14 +72,19 @@ def redact(body: Column, secret: str | None) -> Column:
 
 
 def redact_bodies(responses: DataFrame, secret: str | None, body_col: str = "body") -> DataFrame:
-    """Per response: is_object, had_credential, and the redacted payload (NULL unless an object)."""
+    """Per response: is_object, had_credential, and the redacted payload (NULL unless an object).
+
+    The payload keeps its spelling unless that hides the credential behind escapes.
+    """
     body = F.col(body_col)
     scrubbed = redact(body, secret)
+    written = json_object(scrubbed)
+    payload = F.when(written.contains(secret), redact(written, secret)).otherwise(scrubbed) if secret else scrubbed
     had = body.contains(secret) if secret else F.lit(False)
     return responses.withColumns({
-        "is_object": is_json_object(scrubbed),
+        "is_object": written.isNotNull(),
         "had_credential": F.coalesce(had, F.lit(False)),
-    }).withColumn("payload", F.when(F.col("is_object"), scrubbed))
+    }).withColumn("payload", F.when(F.col("is_object"), payload))
 
 
 def classify(http_status: Column, payload: Column, requested_year: Column, transport_error: Column) -> Column:
@@ -534,20 +539,14 @@ def valid_batch_rows(batch_rows: DataFrame, batches: DataFrame, integrity: DataF
     return batch_rows.join(valid, "batch_id", "left_semi").join(uris, "batch_id", "left")
 
 
-def new_log_rows(log: DataFrame, new_rows: DataFrame, now, uri_col: str = "_uri", small: bool = False) -> DataFrame:
+def new_log_rows(log: DataFrame, new_rows: DataFrame, now, uri_col: str = "_uri") -> DataFrame:
     """Rows whose attempt_id is not logged yet, stamped with ``now`` and their file URI.
 
-    With ``small`` (the new rows are known to be few, such as one batch), the
-    log is first filtered map-side by a broadcast of the new ids, so the
-    growing log is never shuffled.
+    Of an id that several batches hold, the row of the smallest batch_id counts.
     """
-    logged = log.select("attempt_id")
-    if small:
-        # Matches are a subset of the new ids, so they are as few as the new rows.
-        logged = F.broadcast(
-            logged.join(F.broadcast(new_rows.select("attempt_id").distinct()), "attempt_id", "left_semi")
-        )
-    return new_rows.join(logged, "attempt_id", "left_anti").select(
+    row = F.struct(*new_rows.columns)
+    once = new_rows.groupBy("attempt_id").agg(F.min_by(row, "batch_id").alias("row")).select("row.*")
+    return once.join(log.select("attempt_id"), "attempt_id", "left_anti").select(
         *BATCH_ATTEMPTS.fieldNames(),
         F.lit(now).cast("timestamp").alias("loaded_at"),
         F.col(uri_col).alias("source_uri"),
@@ -571,8 +570,7 @@ def final_with_attempt_count(rows: DataFrame) -> DataFrame:
     )
 
 
-def apply_outcomes(control: DataFrame, finals: DataFrame, valid_batches: DataFrame, now, small: bool = False
-                   ) -> DataFrame:
+def apply_outcomes(control: DataFrame, finals: DataFrame, valid_batches: DataFrame, now) -> DataFrame:
     """Advance the work queue by each final outcome, then release unvisited claims.
 
     For an entity with attempts: status from the outcome (quota and key errors
@@ -587,8 +585,6 @@ def apply_outcomes(control: DataFrame, finals: DataFrame, valid_batches: DataFra
         "source_movie_id", F.col("n").alias("_n"), F.col("f").alias("_f"), F.lit(True).alias("_hit"),
     )
     vb = valid_batches.select(F.col("batch_id").alias("active_batch_id"), F.lit(True).alias("_closing"))
-    if small:
-        f, vb = F.broadcast(f), F.broadcast(vb)
     joined = control.join(f, "source_movie_id", "left").join(vb, "active_batch_id", "left")
     hit = F.col("_hit").isNotNull()
     outcome = F.col("_f.outcome")
@@ -668,17 +664,13 @@ def record_rejections(batches: DataFrame, integrity: DataFrame, stage: str = "fi
 
 
 def finalize_batches(log: DataFrame, control: DataFrame, batches: DataFrame, batch_rows: DataFrame, now,
-                     only_batch: str | None = None, small: bool = False
-                     ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+                     only_batch: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Validate every fetched batch, log its attempts, advance the queue and close it.
 
     Returns (log rows added, next control, next ledger, integrity report).
     Invalid batches change nothing except their recorded error; a batch
     already 'loaded' is not fetched, so finalizing again changes nothing.
-    With ``only_batch``, only that batch is checked and finalized. ``small``
-    declares that ``batch_rows`` hold few rows (one claimed batch holds at most
-    two attempts per movie and at most 100 movies), which lets the joins with
-    the log and the work queue broadcast the batch side.
+    With ``only_batch``, only that batch is checked and finalized.
     """
     candidates = batches if only_batch is None else batches.where(F.col("batch_id") == only_batch)
     if only_batch is not None:
@@ -686,9 +678,8 @@ def finalize_batches(log: DataFrame, control: DataFrame, batches: DataFrame, bat
     integrity = batch_integrity(batch_rows, candidates, control)
     valid = integrity.where("valid").select("batch_id")
     rows = valid_batch_rows(batch_rows, batches, integrity)
-    small = small or only_batch is not None
-    added = new_log_rows(log, rows, now, small=small)
+    added = new_log_rows(log, rows, now)
     finals = final_with_attempt_count(rows)
-    next_control = apply_outcomes(control, finals, valid, now, small=small)
+    next_control = apply_outcomes(control, finals, valid, now)
     next_batches = record_rejections(close_batches(batches, valid, now), integrity)
     return added, next_control, next_batches, integrity

@@ -85,13 +85,13 @@ def extract_attributes(attempts: DataFrame) -> DataFrame:
         F.col("requested_title").alias("source_title"),
         scalar_field(p, "imdbID").alias("imdb_id"),
         scalar_field(p, "Title").alias("omdb_title"),
-        F.when(year.rlike(r"^-?[0-9]+$"), year.try_cast("bigint")).alias("release_year"),
+        F.when(year.rlike(r"^-?[0-9]+\z"), year.try_cast("bigint")).alias("release_year"),
         _not_available_to_null(scalar_field(p, "Genre")).alias("genres"),
         _not_available_to_null(scalar_field(p, "Director")).alias("director"),
         _not_available_to_null(scalar_field(p, "Country")).alias("country"),
-        F.when(rating.rlike(r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"),
+        F.when(rating.rlike(r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*\z"),
                rating.try_cast("decimal(38,9)")).alias("imdb_rating"),
-        F.when(votes.rlike(r"^-?[0-9]+$"), votes.try_cast("bigint")).alias("imdb_votes"),
+        F.when(votes.rlike(r"^-?[0-9]+\z"), votes.try_cast("bigint")).alias("imdb_votes"),
         F.col("requested_at").alias("omdb_fetched_at"),
     )
 

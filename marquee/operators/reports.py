@@ -213,3 +213,21 @@ def approx_revenue_quantiles_by_distributor(store: DataFrame, accuracy: int = 20
         "distributor_name", "row_count",
         F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"),
     )
+
+
+def first_week_revenue(report: DataFrame) -> DataFrame:
+    """Each movie's revenue in its first seven days on screen, and on how many of them it has rows.
+
+    The report is summed by movie and day first, so only days meet per movie.
+    """
+    days = report.where("movie_key IS NOT NULL").groupBy("movie_key", "revenue_date").agg(
+        F.sum("revenue").alias("revenue"), F.min("movie_title").alias("movie_title")
+    )
+    first = F.min("revenue_date").over(Window.partitionBy("movie_key"))
+    week = days.withColumn("first_date", first).where(F.datediff("revenue_date", "first_date") < 7)
+    return week.groupBy("movie_key").agg(
+        F.min("movie_title").alias("movie_title"),
+        F.min("first_date").alias("first_date"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,9)").alias("first_week_revenue"),
+        F.count(F.lit(1)).alias("reported_days"),
+    )

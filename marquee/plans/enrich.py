@@ -285,7 +285,7 @@ def _finalize_and_persist(spark: SparkSession, state: EnrichmentState, rows: Dat
     rows = rows.persist()
     try:
         added, control, batches, integrity = enrich.finalize_batches(state.log, state.control, state.batches, rows,
-                                                                     now, small=one_batch)
+                                                                     now)
         integrity.persist()
         try:
             return _persist_step(spark, EnrichmentState(control, batches, state.log), added, path, base_log, log_dir)

@@ -23,7 +23,7 @@ def invalid_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = ingest.invalid_rows(table(spark, data_dir, "revenue_feed"))
     out = work_dir(spark, "quarantine")
     rows.write.partitionBy("source_file").parquet(out)
-    return read_back(spark, out, rows.columns)
+    return read_back(spark, out, rows.columns, rows.schema)
 
 
 def typed_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def ingest_revenue_files(spark: SparkSession, data_dir: str) -> DataFrame:
     next_store = ingest.apply_revenue_files(store, feed)
     out = work_dir(spark, "revenue_store")
     partitioned_table_sink(next_store, out, time_col="date", grain="month", cluster_by=["id"])
-    return read_back(spark, out, REVENUE_STORE.fieldNames())
+    return read_back(spark, out, REVENUE_STORE.fieldNames(), REVENUE_STORE)
 
 
 def store_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:

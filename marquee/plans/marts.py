@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructField, StructType
 
 from marquee.operators import marts, quality
 from marquee.plans.common import table, tables
@@ -16,8 +17,11 @@ def _layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def silver_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned revenue rows (renamed, audit columns dropped, distributor cleaned)."""
-    return marts.silver_revenue(table(spark, data_dir, "revenue_store"))
+    """Cleaned revenue rows (renamed, audit columns dropped, distributor cleaned), written by month and movie."""
+    silver = marts.silver_revenue(table(spark, data_dir, "revenue_store"))
+    out = work_dir(spark, "silver_revenue")
+    partitioned_table_sink(silver, out, time_col="revenue_date", cluster_by=["source_movie_id"])
+    return read_back(spark, out, marts.SILVER_REVENUE_COLUMNS, silver.schema)
 
 
 def latest_successful_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +50,7 @@ def fact_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = marts.fact_daily_revenue(marts.silver_revenue(table(spark, data_dir, "revenue_store")))
     out = work_dir(spark, "fact_daily_revenue")
     partitioned_table_sink(fact, out, time_col="revenue_date", cluster_by=["movie_key", "distributor_key"])
-    return read_back(spark, out, marts.FACT_COLUMNS)
+    return read_back(spark, out, marts.FACT_COLUMNS, fact.schema)
 
 
 def first_source_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +76,14 @@ def write_marts(spark: SparkSession, layers: dict[str, DataFrame], root: str) ->
     layers["dim_distributor"].write.parquet(f"{root}/dim_distributor")
     partitioned_table_sink(layers["fact_daily_revenue"], f"{root}/fact_daily_revenue", time_col="revenue_date",
                            cluster_by=["movie_key", "distributor_key"])
-    silver = read_back(spark, f"{root}/silver_revenue", marts.SILVER_REVENUE_COLUMNS)
-    movies = read_back(spark, f"{root}/silver_movies", marts.SILVER_MOVIES_COLUMNS)
-    dmovie = read_back(spark, f"{root}/dim_movie", marts.DIM_MOVIE_COLUMNS)
-    ddist = read_back(spark, f"{root}/dim_distributor", ["distributor_key", "distributor_name"])
+    silver = read_back(spark, f"{root}/silver_revenue", marts.SILVER_REVENUE_COLUMNS, layers["silver_revenue"].schema)
+    movies = read_back(spark, f"{root}/silver_movies", marts.SILVER_MOVIES_COLUMNS, layers["silver_movies"].schema)
+    dmovie = read_back(spark, f"{root}/dim_movie", marts.DIM_MOVIE_COLUMNS, layers["dim_movie"].schema)
+    ddist = read_back(spark, f"{root}/dim_distributor", ["distributor_key", "distributor_name"],
+                      layers["dim_distributor"].schema)
     # The month column stays on the fact so period filters can prune partitions.
-    fact = read_back(spark, f"{root}/fact_daily_revenue", marts.FACT_COLUMNS + ["revenue_date_month"])
+    fact = read_back(spark, f"{root}/fact_daily_revenue", marts.FACT_COLUMNS + ["revenue_date_month"],
+                     StructType([*layers["fact_daily_revenue"].schema, StructField("revenue_date_month", DateType())]))
     firsts = marts.first_source_title(silver)
     report = marts.report_movie_revenue(fact, dmovie, ddist, firsts)
     return {
@@ -110,6 +116,12 @@ def quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_daily(layers["silver_revenue"], layers["silver_movies"])
 
 
+def distributor_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily data quality per cleaned distributor, to find whose feed is dirty."""
+    layers = _layers(spark, data_dir)
+    return quality.distributor_quality_daily(layers["silver_revenue"], layers["silver_movies"])
+
+
 def layer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, revenue, missing and duplicate ids in the bronze, silver and gold layers."""
     store = table(spark, data_dir, "revenue_store")

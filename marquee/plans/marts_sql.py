@@ -39,6 +39,11 @@ FROM s GROUP BY revenue_date
 """
 
 
+DISTRIBUTOR_QUALITY_DAILY = QUALITY_DAILY.replace("SELECT revenue_date,", "SELECT revenue_date, distributor,").replace(
+    "GROUP BY revenue_date", "GROUP BY revenue_date, distributor"
+)
+
+
 def _layer(name: str, source: str, id_col: str, movie: bool) -> str:
     blank = f"({id_col} IS NULL OR {strip(id_col)} = '')"
     missing_movie = "count(*) FILTER (WHERE source_movie_id IS NULL)" if movie else "NULL"

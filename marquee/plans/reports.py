@@ -77,3 +77,8 @@ def approx_distinct_titles_by_month(spark: SparkSession, data_dir: str) -> DataF
 def approx_revenue_quantiles_by_distributor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, p90 and p99 of row revenue per distributor."""
     return reports.approx_revenue_quantiles_by_distributor(table(spark, data_dir, "revenue_store"))
+
+
+def movie_first_week_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's revenue in its first seven days, the opening figure of the detail page."""
+    return reports.first_week_revenue(_star(spark, data_dir)["report_movie_revenue"])

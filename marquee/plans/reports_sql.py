@@ -105,3 +105,13 @@ SELECT distributor_name, CAST(any_value(n) AS BIGINT) AS row_count,
   max(v) FILTER (WHERE rk = ceil(0.99 * n)) AS p99
 FROM ranked GROUP BY distributor_name
 """
+
+MOVIE_FIRST_WEEK_REVENUE = f"""
+WITH r AS (
+  SELECT *, min(revenue_date) OVER (PARTITION BY movie_key) AS first_date
+  FROM ({REPORT_CTE}) WHERE movie_key IS NOT NULL
+)
+SELECT movie_key, min(movie_title) AS movie_title, first_date,
+  CAST(sum(revenue) AS DECIMAL(38,9)) AS first_week_revenue, count(DISTINCT revenue_date) AS reported_days
+FROM r WHERE revenue_date <= first_date + 6 GROUP BY movie_key, first_date
+"""

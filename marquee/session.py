@@ -36,9 +36,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC and make sure a checkpoint folder is set."""
+    """Set what jobs rely on in a session, and make sure that a checkpoint folder is set.
+
+    Times are UTC, a repeated key in a JSON object has its last value, and
+    batches handed to Python stay small, so long texts don't fill its memory.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
     if not spark.sparkContext.getCheckpointDir():
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-ckpt-"))
     return spark
 

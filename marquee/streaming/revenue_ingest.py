@@ -1,16 +1,15 @@
 """Streaming ingestion of daily revenue files.
 
-Files landing in a folder are read one per micro-batch, in arrival order. Each
-micro-batch is validated whole; a rejected file is quarantined with its reason
-and changes nothing, an accepted file is merged by the same change-aware
-upsert as the batch job.
-
-The store is kept as the base table plus one delta folder per micro-batch
-holding the new state of the ids that micro-batch touched, so applying a file
-costs in proportion to the file, not to the store. The current store resolves
-every id to its newest delta. An append-only ledger is the commit point: a
-micro-batch replayed after a crash either finds its ledger rows and does
-nothing, or rewrites its own delta folder from the same input.
+A daily file may arrive in several parts. Once all are written, a small record
+reports the file's name and folder, and the stream reads these records. Each
+file is validated whole; a rejected file is quarantined with its reason and
+changes nothing, an accepted one is merged by the same change-aware upsert as
+the batch job.
+
+The store is the base table plus one delta folder per file with the new state
+of the ids that it touched, so applying a file costs in proportion to the file.
+An append-only ledger is the commit point: after a stop, a file is either in the
+ledger and skipped, or it is applied again into its own delta folder.
 """
 
 from __future__ import annotations
@@ -30,8 +29,9 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 DELTA_SCHEMA = T.StructType(REVENUE_STORE.fields + [T.StructField("epoch", T.LongType())])
-# Month partition column of a base written by ``compact_store``.
-BASE_MONTH_COLUMN = "date_month"
+READY_SCHEMA = "source_file string, path string"
+# Numbers of the daily files in a micro-batch; each one has its own delta folder.
+FILES_PER_EPOCH = 1_000_000
 QUARANTINE_SCHEMA = T.StructType(
     REVENUE_FEED.fields + [T.StructField(f"bad_{c}", T.BooleanType())
                            for c in ("id", "title", "date", "revenue", "theaters")]
@@ -49,44 +49,41 @@ def quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
     return read_or_empty(spark, f"{state_dir}/quarantine", QUARANTINE_SCHEMA)
 
 
-def current_store(spark: SparkSession, state_dir: str, base_store: DataFrame, ids: DataFrame | None = None,
-                  after_epoch: int = -1) -> DataFrame:
+def current_store(spark: SparkSession, state_dir: str, base_store: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Every id at its newest state: the base row unless a committed delta replaced it.
 
-    Only deltas of committed epochs count, so a half-written delta of a crashed
-    micro-batch is ignored until that micro-batch is replayed. With ``ids``,
-    only those ids are resolved: both inputs are semi-joined before the
-    grouping, so resolving a file's ids never shuffles the whole store. A base
-    produced by ``compact_store`` already holds the deltas up to its epoch;
-    pass that epoch as ``after_epoch``.
+    Only deltas of files in the ledger count, so a half-written delta of a
+    crashed run is ignored until its file is applied again. With ``ids``, only
+    those ids are resolved: both inputs are semi-joined before the grouping, so
+    resolving a file's ids never shuffles the whole store.
     """
-    committed = ledger(spark, state_dir).where(F.col("epoch") > after_epoch).select("epoch").distinct()
+    committed = ledger(spark, state_dir).select("epoch").distinct()
     deltas = read_or_empty(spark, f"{state_dir}/deltas", DELTA_SCHEMA).join(committed, "epoch", "left_semi")
     deltas = deltas.select(*DELTA_SCHEMA.fieldNames())
-    base = base_store
+    base = base_store.select(*REVENUE_STORE.fieldNames(), F.lit(-1).cast("bigint").alias("epoch"))
     if ids is not None:
-        if BASE_MONTH_COLUMN in base_store.columns:
-            # Two phases on a month-partitioned base: an id-only scan finds the months
-            # holding the ids, then full rows are read from those months only.
-            hits = base_store.select("id", BASE_MONTH_COLUMN).join(ids, "id", "left_semi")
-            base = base_store.join(hits, ["id", BASE_MONTH_COLUMN], "left_semi")
-        else:
-            base = base_store.join(ids, "id", "left_semi")
-        deltas = deltas.join(ids, "id", "left_semi")
-    base = base.select(*REVENUE_STORE.fieldNames(), F.lit(-1).cast("bigint").alias("epoch"))
-    versions = base.unionByName(deltas)
+        base, deltas = base.join(ids, "id", "left_semi"), deltas.join(ids, "id", "left_semi")
     others = [c for c in REVENUE_STORE.fieldNames() if c != "id"]
-    newest = versions.groupBy("id").agg(F.max_by(F.struct(*others), F.col("epoch")).alias("r"))
+    newest = base.unionByName(deltas).groupBy("id").agg(F.max_by(F.struct(*others), F.col("epoch")).alias("r"))
     return newest.select("id", *[F.col(f"r.{c}").alias(c) for c in others])
 
 
-def _apply_batch(spark: SparkSession, batch: DataFrame, epoch: int, state_dir: str, base_store: DataFrame,
-                 load_hour: int, after_epoch: int = -1) -> None:
-    done = ledger(spark, state_dir)
-    if done.where(F.col("epoch") == epoch).limit(1).count() > 0:
-        return
-    fresh = batch.join(done.select("source_file"), "source_file", "left_anti")
-    # One row per file of this micro-batch, so the verdicts are small.
+def _apply_ready(spark: SparkSession, ready: DataFrame, epoch: int, state_dir: str, base_store: DataFrame,
+                 load_hour: int) -> None:
+    """Apply the daily files that a micro-batch reports as complete, one after another in name order."""
+    done = ledger(spark, state_dir).select("source_file")
+    # One row per daily file. A file's number is the same when the micro-batch is replayed after a stop.
+    files = ready.groupBy("source_file").agg(F.min("path").alias("path")).orderBy("source_file").collect()
+    applied = {r["source_file"] for r in done.collect()}
+    for place, file in enumerate(files):
+        if file["source_file"] not in applied:
+            rows = spark.read.schema(REVENUE_FEED).parquet(file["path"])
+            _apply_file(spark, rows, epoch * FILES_PER_EPOCH + place, state_dir, base_store, load_hour)
+
+
+def _apply_file(spark: SparkSession, fresh: DataFrame, epoch: int, state_dir: str, base_store: DataFrame,
+                load_hour: int) -> None:
+    """Judge one whole daily file, then set it aside or write the new state of its ids; the ledger row comes last."""
     verdicts = ingest.validate_files(fresh).select("source_file", "status", "error").collect()
     accepted = [r["source_file"] for r in verdicts if r["status"] == "accepted"]
     rejected = [r["source_file"] for r in verdicts if r["status"] != "accepted"]
@@ -100,8 +97,7 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, epoch: int, state_dir: s
          .write.mode("overwrite").parquet(f"{state_dir}/quarantine/epoch={epoch}"))
     if accepted:
         updates = ingest.file_updates(fresh.where(F.col("source_file").isin(accepted)), load_hour)
-        touched = current_store(spark, state_dir, base_store, ids=updates.select("id").distinct(),
-                                after_epoch=after_epoch)
+        touched = current_store(spark, state_dir, base_store, ids=updates.select("id").distinct())
         delta = ingest.upsert_changed(touched, updates).withColumn("epoch", F.lit(epoch).cast("bigint"))
         delta.write.mode("overwrite").parquet(f"{state_dir}/deltas/epoch={epoch}")
     entries = spark.createDataFrame([(epoch, r["source_file"], r["status"], r["error"]) for r in verdicts],
@@ -109,52 +105,24 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, epoch: int, state_dir: s
     entries.write.mode("append").parquet(f"{state_dir}/ledger")
 
 
-def compact_store(spark: SparkSession, state_dir: str, base_store: DataFrame, target: str,
-                  after_epoch: int = -1) -> int:
-    """Fold the base and every committed delta into a new base table at ``target``.
-
-    The new base is written partitioned by revenue month and clustered by id;
-    read it back whole (keeping its ``date_month`` column) so that later
-    micro-batches read only the months their ids live in. Returns the last
-    epoch it contains; pass it as ``after_epoch`` together with the new base
-    from then on. Old deltas are left in place.
-    """
-    from marquee.sources.sinks import partitioned_table_sink
-
-    last = ledger(spark, state_dir).agg(F.max("epoch").alias("e")).first()["e"]
-    last = after_epoch if last is None else int(last)
-    store = current_store(spark, state_dir, base_store, after_epoch=after_epoch)
-    partitioned_table_sink(store, target, time_col="date", grain="month", cluster_by=["id"],
-                           partition_col=BASE_MONTH_COLUMN)
-    return last
-
+def start_revenue_ingest(spark: SparkSession, ready_dir: str, state_dir: str, checkpoint_dir: str,
+                         base_store: DataFrame, load_hour: int = ingest.DEFAULT_LOAD_HOUR, available_now: bool = True):
+    """Start the stream of complete daily files; returns the running query.
 
-def start_revenue_ingest(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
-                         base_store: DataFrame, load_hour: int = ingest.DEFAULT_LOAD_HOUR,
-                         files_per_batch: int = 1, available_now: bool = True, after_epoch: int = -1):
-    """Start the stream over ``landing_dir``; returns the running query.
-
-    ``files_per_batch`` files are read per micro-batch (one by default, so each
-    daily file is applied on its own, in arrival order). ``after_epoch`` is the
-    last epoch folded into ``base_store`` by ``compact_store``.
+    ``ready_dir`` receives a Parquet record of ``source_file`` and ``path`` once
+    all parts of a daily file are written under ``path``. Files reported
+    together are applied in name order.
     """
-    stream = (
-        spark.readStream.schema(REVENUE_FEED)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-        .select(*REVENUE_FEED.fieldNames())
-    )
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
-        lambda batch, epoch: _apply_batch(spark, batch, epoch, state_dir, base_store, load_hour, after_epoch)
+    ready = spark.readStream.schema(READY_SCHEMA).parquet(ready_dir)
+    writer = ready.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+        lambda batch, epoch: _apply_ready(spark, batch, epoch, state_dir, base_store, load_hour)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def ingest_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
-                  base_store: DataFrame, load_hour: int = ingest.DEFAULT_LOAD_HOUR, after_epoch: int = -1
-                  ) -> DataFrame:
-    """Apply every landed file not applied yet and return the resulting store."""
-    run_until_drained(start_revenue_ingest(spark, landing_dir, state_dir, checkpoint_dir, base_store, load_hour,
-                                           after_epoch=after_epoch))
-    return current_store(spark, state_dir, base_store, after_epoch=after_epoch)
+def ingest_stream(spark: SparkSession, ready_dir: str, state_dir: str, checkpoint_dir: str, base_store: DataFrame,
+                  load_hour: int = ingest.DEFAULT_LOAD_HOUR) -> DataFrame:
+    """Apply every complete daily file not applied yet and return the resulting store."""
+    run_until_drained(start_revenue_ingest(spark, ready_dir, state_dir, checkpoint_dir, base_store, load_hour))
+    return current_store(spark, state_dir, base_store)

@@ -52,6 +52,8 @@ CASES = {
     "report_movie_revenue": (marts.report_movie_revenue, marts_sql.REPORT_MOVIE_REVENUE),
     "build_marts": (marts.build_marts, marts_sql.REPORT_MOVIE_REVENUE),
     "quality_daily": (marts.quality_daily, marts_sql.QUALITY_DAILY),
+    "distributor_quality_daily": (marts.distributor_quality_daily, marts_sql.DISTRIBUTOR_QUALITY_DAILY),
+    "movie_first_week_revenue": (reports.movie_first_week_revenue, reports_sql.MOVIE_FIRST_WEEK_REVENUE),
     "layer_stats": (marts.layer_stats, marts_sql.LAYER_STATS),
     "dimension_key_integrity": (marts.dimension_key_integrity, marts_sql.DIMENSION_KEY_INTEGRITY),
     "entity_coverage": (marts.entity_coverage, marts_sql.ENTITY_COVERAGE),
