@@ -570,6 +570,19 @@ def final_with_attempt_count(rows: DataFrame) -> DataFrame:
     )
 
 
+def queue_status(outcome: Column) -> Column:
+    """Work-queue status after a final outcome: quota and key errors wait for a retry."""
+    return F.when(outcome.isin(FATAL), F.lit(RETRY_PENDING)).otherwise(outcome)
+
+
+def retry_time(outcome: Column, now: Column) -> Column:
+    """When an entity whose final outcome was finalized at ``now`` may be asked again; NULL if it need not be."""
+    return (
+        F.when(outcome.isin(FATAL), _hours_after(now, RETRY_AFTER_FATAL_HOURS))
+        .when(outcome == RETRY_PENDING, _hours_after(now, RETRY_AFTER_ERROR_HOURS))
+    )
+
+
 def apply_outcomes(control: DataFrame, finals: DataFrame, valid_batches: DataFrame, now) -> DataFrame:
     """Advance the work queue by each final outcome, then release unvisited claims.
 
@@ -588,11 +601,10 @@ def apply_outcomes(control: DataFrame, finals: DataFrame, valid_batches: DataFra
     joined = control.join(f, "source_movie_id", "left").join(vb, "active_batch_id", "left")
     hit = F.col("_hit").isNotNull()
     outcome = F.col("_f.outcome")
-    fatal = outcome.isin(FATAL)
     success = outcome == SUCCEEDED
     release = ~hit & F.col("_closing").isNotNull()
     nxt = {
-        "status": F.when(fatal, F.lit(RETRY_PENDING)).otherwise(outcome),
+        "status": queue_status(outcome),
         "attempt_count": F.col("attempt_count") + F.col("_n"),
         "last_requested_year": F.col("_f.requested_year"),
         "last_attempt_at": F.col("_f.requested_at"),
@@ -601,10 +613,7 @@ def apply_outcomes(control: DataFrame, finals: DataFrame, valid_batches: DataFra
         "last_error": F.col("_f.error_message"),
         "matched_imdb_id": F.when(success, text_field(F.col("_f.payload"), "imdbID")).otherwise(F.col("matched_imdb_id")),
         "last_success_at": F.when(success, F.col("_f.requested_at")).otherwise(F.col("last_success_at")),
-        "next_retry_at": (
-            F.when(fatal, _hours_after(now_c, RETRY_AFTER_FATAL_HOURS))
-            .when(outcome == RETRY_PENDING, _hours_after(now_c, RETRY_AFTER_ERROR_HOURS))
-        ),
+        "next_retry_at": retry_time(outcome, now_c),
         "active_batch_id": F.lit(None).cast("string"),
         "claimed_at": F.lit(None).cast("timestamp"),
     }

@@ -22,17 +22,29 @@ def identity_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.key_collisions(identity.derive_identities(store), control)
 
 
+def written_identities(spark: SparkSession, store: DataFrame, path: str) -> DataFrame:
+    """The store's identities, written to ``path`` and read back.
+
+    A join with the result of a grouping keeps that grouping's partitions, which
+    adaptive execution can't split; a join with a table can split a hot title.
+    """
+    identities = identity.derive_identities(store)
+    identities.write.parquet(path)
+    return spark.read.schema(identities.schema).parquet(path)
+
+
 def stamp_movie_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revenue row with the current key of its exact title."""
     store = table(spark, data_dir, "revenue_store")
-    return identity.stamp_keys(store, identity.derive_identities(store))
+    return identity.stamp_keys(store, written_identities(spark, store, work_dir(spark, "identities")))
 
 
 def register_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register titles and return the next work queue; the restamped store is written too."""
     store, control = tables(spark, data_dir, "revenue_store", "fetch_control")
-    stamped, next_control = identity.register_movies(store, control)
     out = work_dir(spark, "register_movies")
+    identities = written_identities(spark, store, f"{out}/identities")
+    stamped, next_control = identity.register_movies(store, control, identities)
     partitioned_table_sink(stamped, f"{out}/revenue_store", time_col="date", cluster_by=["id"])
     next_control.write.parquet(f"{out}/fetch_control")
     return read_back(spark, f"{out}/fetch_control", FETCH_CONTROL.fieldNames(), FETCH_CONTROL)

@@ -11,7 +11,8 @@ import os
 import pytest
 
 from marquee.plans import (
-    enrich, enrich_sql, identity, identity_sql, ingest, ingest_sql, marts, marts_sql, reports, reports_sql,
+    enrich, enrich_sql, identity, identity_sql, ingest, ingest_sql, marts, marts_sql, recovery, recovery_sql,
+    reports, reports_sql,
 )
 from tests.conftest import assert_same_rows, data_root, duck
 
@@ -42,6 +43,9 @@ CASES = {
     "batch_integrity_violations": (enrich.batch_integrity_violations, enrich_sql.BATCH_INTEGRITY_VIOLATIONS),
     "append_attempt_log": (enrich.append_attempt_log, enrich_sql.APPEND_ATTEMPT_LOG),
     "finalize_batch": (enrich.finalize_batch, enrich_sql.FINALIZE_BATCH),
+    "rebuild_work_queue": (recovery.rebuild_work_queue, recovery_sql.REBUILD_WORK_QUEUE),
+    "migrate_movie_keys": (recovery.migrate_movie_keys, recovery_sql.MIGRATE_MOVIE_KEYS),
+    "consolidate_movies": (recovery.consolidate_movies, recovery_sql.CONSOLIDATE_MOVIES),
     "silver_revenue": (marts.silver_revenue, marts_sql.SILVER_REVENUE),
     "latest_successful_attempt": (marts.latest_successful_attempt, marts_sql.LATEST_SUCCESSFUL_ATTEMPT),
     "silver_movies": (marts.silver_movies, marts_sql.SILVER_MOVIES),
