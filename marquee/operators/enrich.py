@@ -289,6 +289,18 @@ def select_batch(eligible: DataFrame, limit: int) -> DataFrame:
     )
 
 
+def batch_name(run_id: str, number: int | str) -> str:
+    return f"omdb_{run_id}_{number}"
+
+
+def next_batch_number(batches: DataFrame, run_id: str) -> int:
+    """The first number that no batch of ``run_id`` in the ledger has, so that a restarted run reuses no batch id."""
+    prefix = batch_name(run_id, "")
+    number = F.substr("batch_id", F.lit(len(prefix) + 1)).try_cast("int")
+    last = batches.where(F.col("batch_id").startswith(prefix)).agg(F.max(number)).first()[0]
+    return 0 if last is None else last + 1
+
+
 def reserve_batch(batches: DataFrame, selected: DataFrame, run_id: str, batch_id: str, file_uri: str, now) -> DataFrame:
     """Ledger with one appended row reserving two requests per selected movie.
 

@@ -245,9 +245,9 @@ def run_enrichment(spark: SparkSession, state: EnrichmentState, provider: DataFr
     pending_rows = pending_rows.unionByName(fetched.select(*BATCH_ATTEMPTS.fieldNames()))
     state = _finalize_and_persist(spark, EnrichmentState(state.control, ledger, state.log), pending_rows, now,
                                   f"{root}/step-start", base_log, log_dir)
-    ran = 0
+    ran, first = 0, enrich.next_batch_number(state.batches, run_id)
     while max_batches is None or ran < max_batches:
-        batch_id = f"omdb_{run_id}_{ran}"
+        batch_id = enrich.batch_name(run_id, first + ran)
         step = f"{root}/step-{ran}"
         budget = enrich.remaining_budget(state.batches, run_id, now, size, daily_budget, run_budget).first()
         # The claim holds at most ``size`` (<= 100) keys; it is written once and reused.

@@ -9,6 +9,7 @@ from marquee.operators import ingest
 from marquee.plans.common import table, tables
 from marquee.schemas import REVENUE_STORE
 from marquee.session import work_dir
+from marquee.sources.csv import read_csv_files
 from marquee.sources.sinks import partitioned_table_sink, read_back
 from marquee.sources.tables import null_violations
 
@@ -26,6 +27,18 @@ def invalid_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_back(spark, out, rows.columns, rows.schema)
 
 
+def load_revenue_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rows, all text, of the revenue CSV files under ``folder``.
+
+    Files that can't be read whole give no rows; they are written by name, with
+    the reason, as the table ``failed_files`` next to the staged records.
+    """
+    out = work_dir(spark, "load_revenue_csv")
+    rows, failed = read_csv_files(spark, folder, f"{out}/records")
+    failed.write.parquet(f"{out}/failed_files")
+    return rows
+
+
 def typed_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row with date, revenue and theaters parsed; text columns verbatim."""
     return ingest.type_rows(table(spark, data_dir, "revenue_feed"))

@@ -8,11 +8,17 @@ to let Spark split large files.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.schemas import RAW_REVENUE
 
+ERROR_QUOTE = "A quote is never closed"
+ERROR_FIELDS = "A record does not have six fields"
+
 
 def csv_stage_scan(spark: SparkSession, path: str, multiline: bool = True, with_source_file: bool = True) -> DataFrame:
     """Read revenue CSV files as strings: one header row, quoted fields, '""' escapes.
@@ -39,15 +45,30 @@ def csv_stage_scan(spark: SparkSession, path: str, multiline: bool = True, with_
     return df
 
 
-def write_revenue_csv(df: DataFrame, path: str) -> None:
-    """Write staged rows as one header CSV per source file name (for hand-off and replay)."""
-    (
-        df.write.mode("errorifexists")
-        .option("header", True)
-        .option("escape", '"')
-        .option("quoteAll", False)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .partitionBy("source_file")
-        .csv(path)
+def read_csv_files(spark: SparkSession, folder: str, staged: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of every sound revenue CSV file under ``folder``, and the other files with the reason: (rows, failed).
+
+    A file fails as a whole if a record has more or fewer than six fields or a
+    quote is never closed. ``source_file`` is the file's path below ``folder``.
+    Records are parsed once, into a new table at ``staged``. One task streams
+    each file, because only its start tells which line breaks are inside quotes.
+    """
+    scheme = "^[A-Za-z][A-Za-z0-9+.-]*:/*"
+    below = len(re.sub(scheme, "/", folder).rstrip("/")) + 2
+    name = F.substr(F.regexp_replace("_metadata.file_path", scheme, "/"), F.lit(below)).alias("source_file")
+    records = (
+        spark.read.schema(T.StructType([*RAW_REVENUE.fields, T.StructField("broken", T.StringType())]))
+        .options(header=True, multiLine=True, escape='"', nullValue="\u0000", emptyValue="", encoding="UTF-8")
+        .options(mode="PERMISSIVE", columnNameOfCorruptRecord="broken", recursiveFileLookup=True)
+        .csv(folder)
     )
+    records = records.select(name, *RAW_REVENUE.fieldNames(), F.col("broken").isNotNull().alias("broken"))
+    records.write.parquet(staged)
+    records = spark.read.schema(records.schema).parquet(staged)
+
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    quotes = lines.groupBy(name).agg(F.sum(F.regexp_count("value", F.lit('"'))).alias("quotes"))
+    unclosed = quotes.where("quotes % 2 = 1").select("source_file", F.lit(ERROR_QUOTE).alias("error"))
+    uneven = records.where("broken").select("source_file", F.lit(ERROR_FIELDS).alias("error"))
+    failed = unclosed.union(uneven).groupBy("source_file").agg(F.min("error").alias("error"))
+    return records.join(failed, "source_file", "left_anti").select("source_file", *RAW_REVENUE.fieldNames()), failed

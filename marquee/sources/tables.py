@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
     """Read table ``name`` under ``root`` with its declared schema; empty when missing."""
     schema = schema or TABLES[name]
     try:
-        return spark.read.schema(schema).parquet(table_path(root, name))
+        return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.fieldNames())
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], schema)

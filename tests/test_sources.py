@@ -105,3 +105,31 @@ def test_csv_scan_fails_on_a_malformed_row(spark, tmp_path):
                                       encoding="utf-8")
     with pytest.raises((PySparkException, Py4JJavaError)):
         csv_stage_scan(spark, str(tmp_path)).collect()
+
+
+def test_csv_files_load_whole_or_not_at_all(spark, tmp_path):
+    from marquee.sources.csv import ERROR_FIELDS, ERROR_QUOTE, read_csv_files
+
+    # Made-up files for the test, some of them deliberately corrupted.
+    header = "id,date,title,revenue,theaters,distributor\n"
+    files = {
+        "day/sound.csv": header + 'a,2020-01-03,"Two\nlines, ""quoted""",1,,""\na,2020-01-03,C:\\ ,1,2,',
+        "day/windows.csv": "Row,Day\r\nb,2020-01-03, T ,1,2,D\r\n",
+        "day/header.csv": header,
+        "empty.csv": "",
+        "short.csv": header + "c,2020-01-03,T,1,2,D\nc,2020-01-03,T,1,2\n",
+        "long.csv": header + "d,2020-01-03,T,1,2,D,E\n",
+        "open.csv": header + 'e,2020-01-03,T,1,2,D\ne,2020-01-03,T,1,2,"D\n',
+    }
+    for name, text in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(text, encoding="utf-8", newline="")
+    rows, failed = read_csv_files(spark, str(tmp_path / "in"), str(tmp_path / "staged"))
+    assert sorted(map(tuple, rows.collect()), key=repr) == sorted([
+        ("day/sound.csv", "a", "2020-01-03", 'Two\nlines, "quoted"', "1", None, ""),
+        ("day/sound.csv", "a", "2020-01-03", "C:\\ ", "1", "2", None),
+        ("day/windows.csv", "b", "2020-01-03", " T ", "1", "2", "D"),
+    ], key=repr)
+    assert sorted(map(tuple, failed.collect())) == [
+        ("long.csv", ERROR_FIELDS), ("open.csv", ERROR_QUOTE), ("short.csv", ERROR_FIELDS),
+    ]
