@@ -98,7 +98,7 @@ def _apply_file(spark: SparkSession, fresh: DataFrame, epoch: int, state_dir: st
     if accepted:
         updates = ingest.file_updates(fresh.where(F.col("source_file").isin(accepted)), load_hour)
         touched = current_store(spark, state_dir, base_store, ids=updates.select("id").distinct())
-        delta = ingest.upsert_changed(touched, updates).withColumn("epoch", F.lit(epoch).cast("bigint"))
+        delta = ingest.resolve_changes(touched, updates).withColumn("epoch", F.lit(epoch).cast("bigint"))
         delta.write.mode("overwrite").parquet(f"{state_dir}/deltas/epoch={epoch}")
     entries = spark.createDataFrame([(epoch, r["source_file"], r["status"], r["error"]) for r in verdicts],
                                     LEDGER_SCHEMA)
