@@ -134,9 +134,17 @@ def classify_responses(responses: DataFrame, secret: str | None) -> DataFrame:
 # Lookups as joins
 # ---------------------------------------------------------------------------
 
-def _answers(provider: DataFrame, secret: str | None) -> DataFrame:
-    """Provider answers, one per (title, year), redacted, ready to join."""
-    one = provider.dropDuplicates(["title", "year"])
+def _answers(entities: DataFrame, provider: DataFrame, secret: str | None) -> DataFrame:
+    """Answers to what the entities may ask, one per (title, year), redacted, ready to join.
+
+    Other answers are dropped first, before their bodies are shuffled or parsed.
+    """
+    year = F.col("estimated_release_year")
+    asked = entities.select("source_title", F.explode(F.array(year, year - 1)).alias("_asked_year"))
+    wanted = provider.join(
+        asked, (provider["title"] == F.col("source_title")) & (provider["year"] == F.col("_asked_year")), "left_semi"
+    )
+    one = wanted.dropDuplicates(["title", "year"])
     red = redact_bodies(one, secret)
     return red.select(
         F.col("title").alias("_p_title"), F.col("year").alias("_p_year"),
@@ -176,7 +184,7 @@ def lookup(entities: DataFrame, provider: DataFrame, secret: str | None) -> Data
     requested_title, requested_year, http_status, payload, outcome,
     error_message and is_final (only the last attempt of an entity is final).
     """
-    answers = _answers(provider, secret)
+    answers = _answers(entities, provider, secret)
     first = _attempt(entities, answers, F.col("estimated_release_year"), 1)
     retry_of = first.where(F.col("outcome") == NOT_FOUND).select(*entities.columns)
     second = _attempt(retry_of, answers, F.col("estimated_release_year") - 1, 2)
@@ -312,7 +320,7 @@ def reserve_batch(batches: DataFrame, selected: DataFrame, run_id: str, batch_id
         F.lit(batch_id).alias("batch_id"),
         F.lit(run_id).alias("run_id"),
         F.lit(file_uri).alias("file_uri"),
-        F.regexp_extract(F.lit(file_uri), r"([^/]+)$", 1).alias("file_name"),
+        F.regexp_substr(F.lit(file_uri), F.lit(r"[^/]+$")).alias("file_name"),
         F.when(F.col("n") == 0, F.lit(LOADED)).otherwise(F.lit(CREATING)).alias("status"),
         F.lit(0).cast("bigint").alias("requests_used"),
         (F.col("n") * REQUESTS_PER_MOVIE).cast("bigint").alias("reserved_requests"),
@@ -522,9 +530,9 @@ def finalize_batch(log: DataFrame, control: DataFrame, batches: DataFrame, batch
         return log, control, batches
     added, next_control, next_batches, integrity = finalize_batches(log, control, batches, batch_rows, now,
                                                                     only_batch=batch_id)
-    verdict = integrity.first()
+    verdict = integrity.select("valid", integrity_error().alias("error")).first()
     if verdict is None or not verdict["valid"]:
-        raise BatchIntegrityError(integrity_error(verdict) if verdict else "Batch is not fetched")
+        raise BatchIntegrityError(verdict["error"] if verdict else f"Batch is not fetched: {batch_id}")
     next_log = log.select(*FETCH_ATTEMPTS.fieldNames()).unionByName(added)
     return next_log, next_control, next_batches
 
@@ -533,15 +541,18 @@ class BatchIntegrityError(RuntimeError):
     """A fetched batch does not match its manifest or its claims."""
 
 
-def integrity_error(row) -> str | None:
-    """The load error a rejected batch reports, in the order the checks run."""
-    if row["valid"]:
-        return None
-    if row["row_count"] != row["requests_used"] or row["duplicate_attempt_ids"] > 0:
-        return "Batch contents do not match manifest"
-    if row["unassigned_attempts"] > 0:
-        return "Unassigned movie"
-    return "Expected one final outcome per processed movie"
+def integrity_error() -> Column:
+    """The load error of a rejected batch in the integrity report, in the order the checks run."""
+    return (
+        F.when(~F.col("row_count").eqNullSafe(F.col("requests_used")) | (F.col("duplicate_attempt_ids") > 0),
+               F.format_string("Batch contents do not match manifest: %s has %s attempts, %s of them repeated; expected %s",
+                               "batch_id", "row_count", "duplicate_attempt_ids", "requests_used"))
+        .when(F.col("unassigned_attempts") > 0,
+              F.format_string("Unassigned movie: %s has %s attempts for movies it did not claim", "batch_id",
+                              "unassigned_attempts"))
+        .otherwise(F.format_string("Expected one final outcome per processed movie: %s has %s movies without", "batch_id",
+                                   "bad_final_entities"))
+    )
 
 
 def valid_batch_rows(batch_rows: DataFrame, batches: DataFrame, integrity: DataFrame) -> DataFrame:
@@ -667,13 +678,7 @@ def close_batches(batches: DataFrame, valid_batches: DataFrame, now) -> DataFram
 
 def record_rejections(batches: DataFrame, integrity: DataFrame, stage: str = "finalize") -> DataFrame:
     """Write the failing check of each rejected batch into its ledger row."""
-    rejected = integrity.where(~F.col("valid")).select(
-        "batch_id",
-        F.when((F.col("row_count") != F.col("requests_used")) | F.col("requests_used").isNull()
-               | (F.col("duplicate_attempt_ids") > 0), F.lit("Batch contents do not match manifest"))
-        .when(F.col("unassigned_attempts") > 0, F.lit("Unassigned movie"))
-        .otherwise(F.lit("Expected one final outcome per processed movie")).alias("_error"),
-    )
+    rejected = integrity.where(~F.col("valid")).select("batch_id", integrity_error().alias("_error"))
     joined = batches.join(rejected, "batch_id", "left")
     hit = F.col("_error").isNotNull()
     return joined.select(*[

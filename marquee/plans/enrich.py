@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marquee.operators import enrich
 from marquee.plans.common import NOW, PROVIDER_KEY, table, tables
 from marquee.schemas import BATCH_ATTEMPTS, FETCH_ATTEMPTS, FETCH_BATCHES, FETCH_CONTROL
 from marquee.session import work_dir
-from marquee.sources.ndjson import read_batch_files, saved_batches, write_batch_files
+from marquee.sources.ndjson import batch_roots, batch_uri, read_batch_files, write_batch_files
 
 
 # ---------------------------------------------------------------------------
@@ -109,14 +111,17 @@ def fetch_new_batches(spark: SparkSession, control: DataFrame, batches: DataFram
     """Fetch every 'creating' batch that has no file yet, save its file and update the ledger.
 
     Returns (attempts of all 'creating' batches read back from their files, next
-    ledger). A batch that already has a file is read back, not refetched; a
-    batch with no claimed movies gets an error in the ledger and stays 'creating'.
+    ledger). A batch whose ledger row names a saved file is read back, not
+    refetched, also when an earlier run saved it elsewhere; a batch with no
+    claimed movies gets an error in the ledger and stays 'creating'.
     """
-    creating = batches.where(F.col("status") == enrich.CREATING).select("batch_id")
-    to_fetch = creating.join(saved_batches(spark, files_root), "batch_id", "left_anti")
-    fresh = enrich.fetch_batches(control, batches, provider, now, secret, batch_ids=to_fetch)
-    write_batch_files(fresh, files_root)
-    saved = read_batch_files(spark, files_root).join(creating, "batch_id", "left_semi")
+    creating = batches.where(F.col("status") == enrich.CREATING)
+    earlier = [read_batch_files(spark, root) for root in batch_roots(creating) if root != files_root]
+    creating = creating.select("batch_id")
+    found = reduce(DataFrame.unionByName, earlier, read_batch_files(spark, files_root))
+    to_fetch = creating.join(found.select("batch_id"), "batch_id", "left_anti")
+    write_batch_files(enrich.fetch_batches(control, batches, provider, now, secret, batch_ids=to_fetch), files_root)
+    saved = reduce(DataFrame.unionByName, earlier, read_batch_files(spark, files_root)).join(creating, "batch_id", "left_semi")
     ledger = enrich.batch_manifest(batches, saved)
     empty = creating.join(saved.select("batch_id").distinct(), "batch_id", "left_anti").withColumn("_empty", F.lit(True))
     ledger = ledger.join(empty, "batch_id", "left").select(*[
@@ -139,7 +144,7 @@ def fetch_batch(spark: SparkSession, control: DataFrame, batches: DataFrame, pro
     has no file yet), which skips those lookups.
     """
     def saved_rows() -> DataFrame:
-        return read_batch_files(spark, files_root).where(F.col("batch_id") == batch_id)
+        return read_batch_files(spark, files_root, batch_id)
 
     saved = None
     if not new_batch:
@@ -230,79 +235,78 @@ def run_enrichment(spark: SparkSession, state: EnrichmentState, provider: DataFr
     """Claim, fetch and finalize batches until nothing is claimed or a batch asks to stop.
 
     An interrupted run is resumed first: batches left 'creating' are fetched,
-    then every fetched batch (those and ``batch_rows``) is finalized. After
-    every step the work queue and ledger are written and read back and only the
-    newly logged attempts are appended to the log folder, so the plan never
-    grows and a lost executor only recomputes the current step. Returns the
-    final state and the number of batches run.
+    then every fetched batch (those and ``batch_rows``) is finalized. Every step
+    saves the queue rows it changed, the newly logged attempts and the ledger
+    under ``root``, a new folder. A claim is saved before its movies are looked
+    up, so a stopped run goes on from ``last_state`` without asking twice.
+    Returns the final state and the number of batches run.
     """
     enrich.check_claim_parameters(size, daily_budget, run_budget)
     files = f"{root}/files"
-    log_dir = f"{root}/log_additions"
-    base_log = state.log.select(*FETCH_ATTEMPTS.fieldNames())
     pending_rows = batch_rows if batch_rows is not None else spark.createDataFrame([], BATCH_ATTEMPTS)
     fetched, ledger = fetch_new_batches(spark, state.control, state.batches, provider, files, now, secret)
     pending_rows = pending_rows.unionByName(fetched.select(*BATCH_ATTEMPTS.fieldNames()))
-    state = _finalize_and_persist(spark, EnrichmentState(state.control, ledger, state.log), pending_rows, now,
-                                  f"{root}/step-start", base_log, log_dir)
+    _finalize_step(EnrichmentState(state.control, ledger, state.log), pending_rows, now, root, 0)
     ran, first = 0, enrich.next_batch_number(state.batches, run_id)
     while max_batches is None or ran < max_batches:
-        batch_id = enrich.batch_name(run_id, first + ran)
-        step = f"{root}/step-{ran}"
-        budget = enrich.remaining_budget(state.batches, run_id, now, size, daily_budget, run_budget).first()
-        # The claim holds at most ``size`` (<= 100) keys; it is written once and reused.
-        selected = _write(enrich.select_batch(enrich.eligible_work(state.control, now), budget["claim_limit"]),
-                          f"{step}/selected", "source_movie_id bigint, source_title string, "
-                          "estimated_release_year bigint")
-        claimed = selected.count()
-        uri = f"{files}/batch={batch_id}"
-        batches = enrich.reserve_batch(state.batches, selected, run_id, batch_id, uri, now)
-        if claimed == 0:
-            _write(batches, f"{step}/fetch_batches", FETCH_BATCHES)
-            state = EnrichmentState(state.control, spark.read.schema(FETCH_BATCHES).parquet(f"{step}/fetch_batches"),
-                                    state.log)
-            break
-        control = enrich.mark_claimed(state.control, F.broadcast(selected), batch_id, now)
-        attempts, batches = fetch_batch(spark, control, batches, provider, batch_id, files, now, secret,
-                                        new_batch=True)
-        this_batch = attempts.select(*BATCH_ATTEMPTS.fieldNames())
-        state = _finalize_and_persist(spark, EnrichmentState(control, batches, state.log), this_batch, now, step,
-                                      base_log, log_dir, one_batch=True)
+        step, batch_id = 2 * ran + 1, enrich.batch_name(run_id, first + ran)
+        now_state = last_state(spark, root, state.log, step - 1)
+        control, batches, _ = enrich.claim_batch(now_state.control, now_state.batches, run_id, batch_id,
+                                                 batch_uri(files, batch_id), now, size, daily_budget, run_budget)
+        claimed = _write(control.where(F.col("active_batch_id") == batch_id), f"{root}/queue/step={step}", FETCH_CONTROL)
+        batches = _write(batches.coalesce(1), f"{root}/ledger/step={step}", FETCH_BATCHES)
+        if claimed.isEmpty():
+            return last_state(spark, root, state.log, step), ran
+        attempts, batches = fetch_batch(spark, claimed, batches, provider, batch_id, files, now, secret, new_batch=True)
+        ledger = _finalize_step(EnrichmentState(claimed, batches, now_state.log),
+                                attempts.select(*BATCH_ATTEMPTS.fieldNames()), now, root, step + 1, batch_id)
         ran += 1
-        stop = state.batches.where((F.col("batch_id") == batch_id) & F.col("stop_requested")).limit(1).count() > 0
-        if stop:
+        if not ledger.where((F.col("batch_id") == batch_id) & F.col("stop_requested")).isEmpty():
             break
-    return state, ran
+    return last_state(spark, root, state.log, 2 * ran), ran
 
 
-def _finalize_and_persist(spark: SparkSession, state: EnrichmentState, rows: DataFrame, now, path: str,
-                          base_log: DataFrame, log_dir: str, one_batch: bool = False) -> EnrichmentState:
-    """Finalize the fetched batches and write the next state.
+def _finalize_step(state: EnrichmentState, rows: DataFrame, now, root: str, step: int,
+                   only_batch: str | None = None) -> DataFrame:
+    """Finalize fetched batches and save the outcome as a step; returns the next ledger.
 
-    The batch rows and the per-batch integrity report are small and feed all
-    three writes, so they are kept in memory for the step.
+    The ledger, a row for each batch that the request budget allowed, is written
+    last and as one file: a step without it did not finish. Batch rows and the
+    integrity report feed all three writes, so they are kept for the step.
     """
     rows = rows.persist()
+    added, control, batches, integrity = enrich.finalize_batches(state.log, state.control, state.batches, rows, now,
+                                                                 only_batch)
+    integrity.persist()
     try:
-        added, control, batches, integrity = enrich.finalize_batches(state.log, state.control, state.batches, rows,
-                                                                     now)
-        integrity.persist()
-        try:
-            return _persist_step(spark, EnrichmentState(control, batches, state.log), added, path, base_log, log_dir)
-        finally:
-            integrity.unpersist()
+        added.select(*FETCH_ATTEMPTS.fieldNames()).write.mode("append").parquet(f"{root}/log_additions")
+        _write(control, f"{root}/queue/step={step}", FETCH_CONTROL)
+        return _write(batches.coalesce(1), f"{root}/ledger/step={step}", FETCH_BATCHES)
     finally:
+        integrity.unpersist()
         rows.unpersist()
 
 
-def _persist_step(spark: SparkSession, state: EnrichmentState, added: DataFrame, path: str, base_log: DataFrame,
-                  log_dir: str) -> EnrichmentState:
-    """Append the newly logged rows, write control and ledger, and read all of it back."""
-    added.select(*FETCH_ATTEMPTS.fieldNames()).write.mode("append").parquet(log_dir)
-    control = _write(state.control, f"{path}/fetch_control", FETCH_CONTROL)
-    batches = _write(state.batches, f"{path}/fetch_batches", FETCH_BATCHES)
-    log = base_log.unionByName(spark.read.schema(FETCH_ATTEMPTS).parquet(log_dir))
-    return EnrichmentState(control, batches, log)
+def last_state(spark: SparkSession, root: str, log: DataFrame, step: int | None = None) -> EnrichmentState:
+    """The tables after a step of the run that saved its steps under ``root``, by default its last finished one.
+
+    ``log`` is the attempt log that the run started from. Step 0 saved the whole
+    queue, later steps only the rows they changed, at most a batch each.
+    """
+    if step is None:
+        ledgers = spark.read.schema(StructType([*FETCH_BATCHES, StructField("step", LongType())])).parquet(f"{root}/ledger")
+        step = ledgers.agg(F.max("step")).first()[0] or 0
+    batches = spark.read.schema(FETCH_BATCHES).parquet(f"{root}/ledger/step={step}")
+    control = spark.read.schema(FETCH_CONTROL).parquet(f"{root}/queue/step=0")
+    if step > 0:
+        paths = [f"{root}/queue/step={n}" for n in range(1, step + 1)]
+        saved = spark.read.schema(StructType([*FETCH_CONTROL, StructField("step", LongType())]))
+        changes = saved.option("basePath", f"{root}/queue").parquet(*paths)
+        newest = changes.groupBy("source_movie_id").agg(F.max_by(F.struct(*FETCH_CONTROL.fieldNames()), "step").alias("row"))
+        untouched = control.join(changes.select("source_movie_id"), "source_movie_id", "left_anti")
+        control = untouched.select(*FETCH_CONTROL.fieldNames()).unionByName(newest.select("row.*"))
+    additions = spark.read.schema(FETCH_ATTEMPTS).parquet(f"{root}/log_additions")
+    return EnrichmentState(control, batches, log.select(*FETCH_ATTEMPTS.fieldNames()).unionByName(additions))
 
 
 def enrichment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

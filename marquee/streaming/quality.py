@@ -31,8 +31,8 @@ UPDATES_SCHEMA = T.StructType(
 def measures_stream(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Streaming aggregate of the daily measures (rows as the store, movies static)."""
     silver = silver_revenue(rows)
-    flagged = quality.flag_unmatched(silver, movies)
-    return flagged.groupBy("revenue_date").agg(*quality.daily_measures(flagged))
+    measures = quality.row_measures() | quality.unmatched_measures(F.col("_unmatched"), F.lit(1), F.col("revenue"))
+    return quality.flag_unmatched(silver, movies).groupBy("revenue_date").agg(*[m.alias(c) for c, m in measures.items()])
 
 
 def latest_measures(spark: SparkSession, updates_dir: str) -> DataFrame:

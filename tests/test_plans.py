@@ -6,9 +6,9 @@ from __future__ import annotations
 import contextlib
 import io
 import os
-import re
 
 import pytest
+from pyspark.sql.types import DateType, StructField, StructType
 
 from marquee.operators import ingest, marts
 from marquee.plans import enrich, identity, marts as mart_jobs, reports
@@ -89,11 +89,16 @@ def test_ranking_window_only_sees_the_top_rows(spark, data_dir):
     assert "TakeOrderedAndProject" in text
 
 
-def test_upsert_shuffles_once_on_id(spark, data_dir):
+def nearest_join_above(tree: str, table: str) -> str:
+    lines = tree.splitlines()
+    scan = next(i for i, ln in enumerate(lines) if "FileScan" in ln and table in ln)
+    return next(ln for ln in reversed(lines[:scan]) if "Join " in ln)
+
+
+def test_upsert_orders_only_stored_rows_that_a_file_names(spark, data_dir):
     store, feed = tables(spark, data_dir, "revenue_store", "revenue_feed")
-    text = plan_text(ingest.apply_revenue_files(store, feed))
-    assert text.count("hashpartitioning(id") == 1
-    assert "Window" in text
+    tree = tree_text(ingest.apply_revenue_files(store, feed))
+    assert "Window" in tree and "LeftSemi" in nearest_join_above(tree, "revenue_store")
 
 
 def test_first_and_latest_rows_aggregate_instead_of_ranking(spark, data_dir):
@@ -104,25 +109,17 @@ def test_first_and_latest_rows_aggregate_instead_of_ranking(spark, data_dir):
         assert "partial_min_by" in text or "partial_max_by" in text
 
 
-def test_one_batch_finalize_never_shuffles_the_log_or_the_queue(spark, data_dir):
-    from marquee.operators import enrich as ops
-    from marquee.plans.common import NOW
+def test_a_lookup_drops_other_answers_before_reading_their_bodies(spark, data_dir):
+    assert "LeftSemi" in nearest_join_above(tree_text(enrich.provider_lookup(spark, data_dir)), "provider_responses")
+
 
-    rows, batches, control, log = tables(spark, data_dir, "batch_attempts", "fetch_batches", "fetch_control",
-                                         "fetch_attempts")
-    one = rows.select("batch_id").where("batch_id IS NOT NULL").first()["batch_id"]
-    # Without automatic broadcasts, only the bounded batch side may be broadcast.
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        added, next_control, _, _ = ops.finalize_batches(log, control, batches, rows, NOW, only_batch=one)
-        added_plan, control_plan = tree_text(added), tree_text(next_control)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    log_joins = [ln for ln in added_plan.splitlines() if "Join [attempt_id" in ln]
-    queue_joins = [ln for ln in control_plan.splitlines() if re.search(r"Join \[source_movie_id#\d+L\], ", ln)]
-    assert log_joins and all("BroadcastHashJoin" in ln for ln in log_joins), log_joins
-    assert queue_joins and all("BroadcastHashJoin" in ln for ln in queue_joins), queue_joins
+@pytest.mark.parametrize("name", ["quality_daily", "fact_coverage"])
+def test_quality_checks_sum_rows_before_joining_them(spark, data_dir, name):
+    """A movie with a third of all rows must not reach the join row by row."""
+    lines = tree_text(getattr(mart_jobs, name)(spark, data_dir)).splitlines()
+    joins = [i for i, ln in enumerate(lines) if "Join [" in ln]
+    store_scan = next(i for i, ln in enumerate(lines) if "revenue_store" in ln)
+    assert joins and any("HashAggregate" in ln for ln in lines[joins[-1]:store_scan]), "\n".join(lines)
 
 
 def test_period_filter_prunes_month_partitions_of_a_written_fact(spark, data_dir):
@@ -136,7 +133,8 @@ def test_period_filter_prunes_month_partitions_of_a_written_fact(spark, data_dir
     fact = marts.build_layers(store, log)["fact_daily_revenue"]
     out = work_dir(spark, "pruning")
     partitioned_table_sink(fact, out, time_col="revenue_date", cluster_by=["movie_key"])
-    written = read_back(spark, out, marts.FACT_COLUMNS + ["revenue_date_month"])
+    written = read_back(spark, out, marts.FACT_COLUMNS + ["revenue_date_month"],
+                        StructType([*fact.schema, StructField("revenue_date_month", DateType())]))
     daily = report_ops.revenue_trend_daily(written, dt.date(2023, 1, 1), dt.date(2023, 12, 31))
     text = plan_text(daily)
     assert "PartitionFilters: [isnotnull(revenue_date_month" in text

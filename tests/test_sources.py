@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marquee.plans import ingest as ingest_jobs
 from marquee.schemas import BATCH_ATTEMPTS, REVENUE_STORE
 from marquee.session import work_dir
-from marquee.sources.ndjson import read_batch_files, saved_batches, write_batch_files
+from marquee.sources.ndjson import read_batch_files, write_batch_files
 from marquee.sources.sinks import partitioned_table_sink, read_back
 from marquee.sources.tables import contract_table_scan, read_table
 
@@ -35,7 +35,7 @@ def test_batch_files_round_trip(spark):
     assert back["a1"]["requested_title"] == "Tïtle \"q\""
     assert back["a2"]["payload"] is None and back["a2"]["requested_year"] is None
     assert '"k":[1,2]' in back["a1"]["payload"].replace(" ", "")
-    assert sorted(r[0] for r in saved_batches(spark, root).collect()) == ["b1", "b2"]
+    assert sorted(r["attempt_id"] for r in read_batch_files(spark, root, "b1").collect()) == ["a1", "a2"]
     one_file_per_batch = [f for f in os.listdir(root.removeprefix("file:") + "/batch=b1") if f.endswith(".json")]
     assert len(one_file_per_batch) == 1
     lines = open(os.path.join(root.removeprefix("file:"), "batch=b1", one_file_per_batch[0]), encoding="utf-8").read()
