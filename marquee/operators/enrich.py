@@ -87,29 +87,31 @@ def redact_bodies(responses: DataFrame, secret: str | None, body_col: str = "bod
     }).withColumn("payload", F.when(F.col("is_object"), payload))
 
 
-def classify(http_status: Column, payload: Column, requested_year: Column, transport_error: Column) -> Column:
-    """Struct(outcome, error_message) of one provider answer; the first matching rule wins.
+def classify(answers: DataFrame, year_col: str) -> DataFrame:
+    """Provider answers with their outcome and error_message; the first matching rule wins.
 
-    ``payload`` must already be redacted and NULL unless it is a JSON object.
+    Reads http_status, transport_error, the year that was asked and payload, which
+    must already be redacted and NULL unless it is a JSON object. Its fields are
+    taken out once, in a step of their own, because the rules use them many times.
     """
-    error = F.coalesce(text_field(payload, "Error"), F.lit(""))
+    fields = {f"_{name}": text_field(F.col("payload"), name) for name in ("Error", "Response", "imdbID", "Type", "Year")}
+    error = F.coalesce("_Error", F.lit(""))
     lowered = F.lower(error)
     default_message = F.when(error != "", error)
-    response_true = F.coalesce(text_field(payload, "Response") == "True", F.lit(False))
-    imdb_id = text_field(payload, "imdbID")
+    response_true = F.coalesce(F.col("_Response") == "True", F.lit(False))
     matches = (
         response_true
-        & F.coalesce(imdb_id != "", F.lit(False))
-        & F.coalesce(text_field(payload, "Type") == "movie", F.lit(False))
-        & F.coalesce(text_field(payload, "Year") == requested_year.cast("string"), F.lit(False))
+        & F.coalesce(F.col("_imdbID") != "", F.lit(False))
+        & F.coalesce(F.col("_Type") == "movie", F.lit(False))
+        & F.coalesce(F.col("_Year") == F.col(year_col).cast("string"), F.lit(False))
     )
-    status = http_status
+    status = F.col("http_status")
 
     def result(outcome: str, message: Column) -> Column:
         return F.struct(F.lit(outcome).alias("outcome"), message.cast("string").alias("error_message"))
 
-    return (
-        F.when(F.coalesce(transport_error, F.lit(False)), result(RETRY_PENDING, F.lit(TRANSPORT_FAILURE_MESSAGE)))
+    verdict = (
+        F.when(F.coalesce("transport_error", F.lit(False)), result(RETRY_PENDING, F.lit(TRANSPORT_FAILURE_MESSAGE)))
         .when(F.coalesce(status == 429, F.lit(False)) | lowered.contains("limit"), result(QUOTA_EXCEEDED, default_message))
         .when(F.coalesce(status.isin(401, 403), F.lit(False)) | lowered.contains("api key"),
               result(CONFIGURATION_ERROR, default_message))
@@ -120,14 +122,12 @@ def classify(http_status: Column, payload: Column, requested_year: Column, trans
         .when(F.lower(strip_unicode(error)) == NOT_FOUND_ERROR, result(NOT_FOUND, default_message))
         .otherwise(result(RETRY_PENDING, F.coalesce(default_message, F.lit(INVALID_RESPONSE_MESSAGE))))
     )
+    return answers.withColumns(fields).withColumn("_verdict", verdict).select(*answers.columns, "_verdict.*")
 
 
 def classify_responses(responses: DataFrame, secret: str | None) -> DataFrame:
     """Outcome and error message of every provider answer (title, year) after redaction."""
-    redacted = redact_bodies(responses, secret)
-    verdict = classify(F.col("http_status"), F.col("payload"), F.col("year"), F.col("transport_error"))
-    return redacted.select("title", "year", verdict["outcome"].alias("outcome"),
-                           verdict["error_message"].alias("error_message"))
+    return classify(redact_bodies(responses, secret), "year").select("title", "year", "outcome", "error_message")
 
 
 # ---------------------------------------------------------------------------
@@ -153,27 +153,25 @@ def _answers(entities: DataFrame, provider: DataFrame, secret: str | None) -> Da
     )
 
 
-def _attempt(entities: DataFrame, answers: DataFrame, year: Column, attempt_no: int) -> DataFrame:
-    asked = entities.withColumn("requested_year", year)
+def _ask(entities: DataFrame, answers: DataFrame, attempt_no: int) -> DataFrame:
+    """Entities with ``_attempt_<n>``, what the provider answers to their n-th request: title and year, a year earlier each time."""
+    asked = entities.withColumn("requested_year", F.col("estimated_release_year") - (attempt_no - 1))
     joined = asked.join(
         answers,
         (F.col("source_title") == F.col("_p_title")) & (F.col("requested_year") == F.col("_p_year")),
         "left",
     )
     hit = F.col("_p_hit").isNotNull()
-    status = F.when(hit, F.col("_p_status")).otherwise(F.lit(200).cast("bigint"))
-    payload = F.when(hit, F.col("_p_payload")).otherwise(F.lit(NOT_FOUND_BODY))
-    transport = F.when(hit, F.col("_p_transport")).otherwise(F.lit(False))
-    verdict = classify(status, payload, F.col("requested_year"), transport)
-    return joined.select(
+    answered = joined.select(
         *entities.columns,
         F.lit(attempt_no).cast("bigint").alias("attempt_no"),
-        F.col("requested_year"),
-        status.alias("http_status"),
-        payload.alias("payload"),
-        verdict["outcome"].alias("outcome"),
-        verdict["error_message"].alias("error_message"),
+        "requested_year",
+        F.when(hit, F.col("_p_status")).otherwise(F.lit(200).cast("bigint")).alias("http_status"),
+        F.when(hit, F.col("_p_payload")).otherwise(F.lit(NOT_FOUND_BODY)).alias("payload"),
+        F.when(hit, F.col("_p_transport")).otherwise(F.lit(False)).alias("transport_error"),
     )
+    attempt = F.struct("attempt_no", "requested_year", "http_status", "payload", "outcome", "error_message")
+    return classify(answered, "requested_year").select(*entities.columns, attempt.alias(f"_attempt_{attempt_no}"))
 
 
 def lookup(entities: DataFrame, provider: DataFrame, secret: str | None) -> DataFrame:
@@ -185,12 +183,14 @@ def lookup(entities: DataFrame, provider: DataFrame, secret: str | None) -> Data
     error_message and is_final (only the last attempt of an entity is final).
     """
     answers = _answers(entities, provider, secret)
-    first = _attempt(entities, answers, F.col("estimated_release_year"), 1)
-    retry_of = first.where(F.col("outcome") == NOT_FOUND).select(*entities.columns)
-    second = _attempt(retry_of, answers, F.col("estimated_release_year") - 1, 2)
-    first = first.withColumn("is_final", F.col("outcome") != NOT_FOUND)
-    second = second.withColumn("is_final", F.lit(True))
-    return first.unionByName(second).withColumn("requested_title", F.col("source_title"))
+    both = _ask(_ask(entities, answers, 1), answers, 2)
+    again = F.col("_attempt_1.outcome") == NOT_FOUND
+    made = F.when(again, F.array("_attempt_1", "_attempt_2")).otherwise(F.array("_attempt_1"))
+    return both.select(*entities.columns, again.alias("_again"), F.explode(made).alias("_attempt")).select(
+        *entities.columns, "_attempt.*",
+        (~F.col("_again") | (F.col("_attempt.attempt_no") == 2)).alias("is_final"),
+        F.col("source_title").alias("requested_title"),
+    )
 
 
 def stop_on_fatal(attempts: DataFrame, group_col: str = "batch_id") -> DataFrame:

@@ -157,7 +157,7 @@ def fetch_batch(spark: SparkSession, control: DataFrame, batches: DataFrame, pro
                 raise ValueError(f"Previously saved batch file is missing: {batch_id}")
             saved = None
     if saved is None:
-        one = spark.createDataFrame([(batch_id,)], "batch_id string")
+        one = batches.where(F.col("batch_id") == batch_id)
         write_batch_files(enrich.fetch_batches(control, batches, provider, now, secret, batch_ids=one), files_root)
         saved = saved_rows()
         if saved.limit(1).count() == 0:
