@@ -5,6 +5,7 @@ are summed over sliding windows of lines. The main text begins where the sums
 surge and ends where they dive to nothing. Text in links and in parts that a page
 declares as something else (menus, headers, footers, sidebars, notices, adverts,
 forms, comments) counts as no text, so such lines form the valleys between.
+Only those parts are left out of the main text; links in it belong to it.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ _RAW = frozenset("script style template noscript svg math iframe object canvas t
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements, and words in class, id or role, of parts that aren't the main text.
 _ASIDE_TAGS = frozenset("nav header footer aside form menu dialog button fieldset".split())
@@ -44,6 +46,8 @@ _SPLIT = re.compile(r"[^a-z0-9]+")
 class Line(NamedTuple):
     text: str
     size: int  # of its text outside links and side parts
+    side: bool  # inside a part that isn't the main text
+    heading: bool
     main: bool  # inside an element that is declared as the main text
 
 
@@ -67,25 +71,30 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def main_text(page: str | None) -> str:
     """The main text of one page."""
     lines = page_lines(page or "")
-    declared = any(line.main and line.size for line in lines)
-    sizes = [line.size if line.main or not declared else 0 for line in lines]
-    kept = range(*_span(sizes, 1 if declared else SURGE))
-    return " ".join(lines[i].text for i in kept if sizes[i])
+    declared = [line for line in lines if line.main and not line.side]
+    start, end, surges = _span(lines)
+    # Links alone, such as teasers, are the main text only if there is no story elsewhere.
+    if declared and (not surges or any(line.size for line in declared)):
+        return " ".join(line.text for line in declared)
+    return " ".join(line.text for line in lines[start:end] if not line.side)
 
 
-def _span(sizes: list[int], surge: int) -> tuple[int, int]:
-    """The lines from the first surge of the window sums to the last dive; a page without a surge has its highest sum as one."""
+def _span(lines: list[Line]) -> tuple[int, int, bool]:
+    """The lines from the first surge of the window sums to the last dive, and whether there is a surge; without one, the highest sum counts as one."""
+    sizes = [line.size for line in lines]
     sums = [sum(sizes[i : i + WINDOW]) for i in range(len(sizes))]
-    least = min(surge, max(sums, default=0))
-    high = [i for i, s in enumerate(sums) if s >= least > 0]
+    most = max(sums, default=0)
+    high = [i for i, s in enumerate(sums) if s >= min(SURGE, most) > 0]
     if not high:
-        return 0, 0
+        return 0, 0, False
     start, end = high[0], high[-1]
-    while start and sizes[start - 1]:  # short lines right before belong to it, such as a heading
+    while not sizes[start]:  # the window may begin with the end of a menu
+        start += 1
+    while start and (sizes[start - 1] or (lines[start - 1].heading and not lines[start - 1].side)):  # short lines right before belong to it
         start -= 1
     while end < len(sizes) and sums[end]:
         end += 1
-    return start, end
+    return start, end, most >= SURGE
 
 
 def page_lines(page: str) -> list[Line]:
@@ -100,7 +109,8 @@ def page_lines(page: str) -> list[Line]:
         nonlocal size
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            lines.append(Line(text, 0 if aside else min(size, len(text)), main))
+            heading = bool(stack) and stack[-1][0] in _HEADINGS
+            lines.append(Line(text, 0 if aside else min(size, len(text)), aside, heading, main))
         pieces.clear()
         size = 0
 

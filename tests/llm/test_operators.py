@@ -214,6 +214,19 @@ def test_main_text():
     assert html_text.main_text("<p class='" * 3000) is not None
 
 
+def test_main_text_keeps_its_links():
+    # Made-up pages.
+    story = "<p>Some words of a story that goes on for a while.</p>" * 3
+    words = " ".join(["Some words of a story that goes on for a while."] * 3)
+    head, sources = "<h1><a href=/1>Title</a></h1>", "".join(f"<li><a href=/{i}>Source {i}</a></li>" for i in range(5))
+    listed = " ".join(f"Source {i}" for i in range(5))
+    menu = "<div><a href=/>Home</a></div>"
+    assert html_text.main_text(f"{menu}<article>{head}{menu}<p><a href=/2>By me</a></p>{story}<ul>{sources}</ul></article>") == f"Title Home By me {words} {listed}"
+    assert html_text.main_text(f"{menu}<article>{head}</article><p>About us</p>") == "Title"
+    assert html_text.main_text(f"{menu}{head}{story}<ul>{sources}</ul>{story}{menu}") == f"Title {words} {listed} {words}"
+    assert html_text.main_text(f"{menu}<div>{story}</div><article><a href=/3>Another story</a></article>") == words
+
+
 def test_extract_text_keeps_rows(spark):
     pages = spark.createDataFrame([(1, None, "t"), (1, "<p>x</p>", "t"), (2, "<p>x</p>", None)], "page_id long, html string, Text string")
     assert sorted((r["page_id"], r["text"], r["n_chars"]) for r in rows(html_text.extract_text(pages))) == [(1, "", 0), (1, "x", 1), (2, "x", 1)]
