@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,15 +33,30 @@ _INLINE = frozenset(
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements, and words in class, id or role, of parts that aren't the main text.
+# Elements, and whole names in class, id or role, of parts that aren't the main text.
 _ASIDE_TAGS = frozenset("nav header footer aside form menu dialog button fieldset".split())
 _ASIDE_WORDS = frozenset(
     "nav navbar navigation menu menubar topbar header masthead banner footer contentinfo sidebar aside complementary ad ads advert adverts advertisement "
     "sponsor sponsored promo cookie cookies consent gdpr notice notices alert popup modal dialog newsletter subscribe signup login search form "
-    "comment comments disqus respond replies related recommended share sharing social breadcrumb breadcrumbs pagination pager widget skip copyright".split()
+    "comment comments disqus respond replies related recommended share sharing social breadcrumb breadcrumbs pagination pager widget skip copyright "
+    "site-header site-footer page-footer main-nav main-menu main-navigation site-nav site-navigation nav-menu nav-links post-navigation skip-link "
+    "cookie-notice cookie-banner cookie-bar cookie-consent ad-banner ad-container ad-slot adsbygoogle newsletter-signup search-form login-form widget-area "
+    "comment-list comments-area comment-respond comment-form related-posts related-articles share-buttons social-share social-links".split()
 )
 _MAIN_TAGS, _MAIN_WORDS = frozenset(("article", "main")), frozenset(("article", "post", "entry", "main", "story"))
-_SPLIT = re.compile(r"[^a-z0-9]+")
+# A form that has one of these in it is around the page, not a part of it.
+_PAGE_TAGS = frozenset("article main nav aside".split())
+
+
+@dataclass(slots=True)
+class Block:
+    """An element that begins a new line. Blocks are known by their place in the page; the page itself is the first."""
+
+    tag: str
+    parent: int
+    side: bool  # looks like a part that isn't the main text
+    declared: int  # the nearest article or main element, which may be itself; 0 without one
+    form: int  # the nearest form that is a side part only because it is a form, or 0
 
 
 class Line(NamedTuple):
@@ -99,18 +115,17 @@ def _span(lines: list[Line]) -> tuple[int, int, bool]:
 
 def page_lines(page: str) -> list[Line]:
     """The lines of text of a page. Missing and surplus end tags are tolerated."""
-    lines: list[Line] = []
+    found_lines: list[tuple[str, int, int]] = []  # text, size outside links, block
     pieces: list[str] = []
     size = link = at = 0
-    stack: list[tuple[str, bool, bool]] = []  # open blocks: tag, inside a side part, inside the main text
-    aside = main = False
+    blocks = [Block("", 0, False, 0, 0)]
+    stack = [0]  # open blocks
 
     def end_line() -> None:
         nonlocal size
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            heading = bool(stack) and stack[-1][0] in _HEADINGS
-            lines.append(Line(text, 0 if aside else min(size, len(text)), aside, heading, main))
+            found_lines.append((text, min(size, len(text)), stack[-1]))
         pieces.clear()
         size = 0
 
@@ -136,26 +151,72 @@ def page_lines(page: str) -> list[Line]:
             if tag in _VOID:
                 continue
             if not closing:
-                words = _words(found[3])
-                of_main = tag in _MAIN_TAGS or not words.isdisjoint(_MAIN_WORDS)
-                heading = words <= {"header", "banner"} | words & _MAIN_WORDS and (main or of_main)
-                side = (tag in _ASIDE_TAGS and not (tag == "header" and main)) or (not words.isdisjoint(_ASIDE_WORDS) and not heading)
-                stack.append((tag, aside, main))
-                aside, main = aside or (side and tag not in ("html", "body")), main or tag in _MAIN_TAGS
-            elif any(tag == t for t, _, _ in reversed(stack)):
-                while True:
-                    t, aside, main = stack.pop()
-                    if t == tag:
-                        break
+                _open(blocks, stack[-1], tag, _names(found[3]))
+                stack.append(len(blocks) - 1)
+            elif any(tag == blocks[b].tag for b in reversed(stack)):
+                while blocks[stack.pop()].tag != tag:
+                    pass
     pieces.append(page[at:])
     size += 0 if link else len(page[at:].strip())
     end_line()
-    return lines
+    side = _side_parts(blocks, found_lines)
+    return [Line(t, 0 if side[b] else n, side[b], blocks[b].tag in _HEADINGS, blocks[b].declared > 0) for t, n, b in found_lines]
+
 
+def _open(blocks: list[Block], parent: int, tag: str, names: set[str]) -> None:
+    """Add a block in ``parent``."""
+    around = blocks[parent]
+    heading = names & _ASIDE_WORDS <= {"header", "banner"} and (around.declared or tag in _MAIN_TAGS or not names.isdisjoint(_MAIN_WORDS))
+    named = not names.isdisjoint(_ASIDE_WORDS) and not heading
+    side = named or (tag in _ASIDE_TAGS and not (tag == "header" and around.declared))
+    form = around.form
+    if tag in _PAGE_TAGS:
+        while form:
+            blocks[form].side = False
+            form = blocks[blocks[form].parent].form
+    own = len(blocks)
+    blocks.append(Block(tag, parent, side and tag not in ("html", "body"), own if tag in _MAIN_TAGS else around.declared, own if tag == "form" and not named else form))
 
-def _words(attributes: str) -> set[str]:
-    """The words in an element's class, id and role."""
+
+def _side_parts(blocks: list[Block], lines: list[tuple[str, int, int]]) -> list[bool]:
+    """Whether each block is in a side part. What is, or is around, the declared main text is none.
+
+    That is the article or main element in the fewest side parts: articles may also be comments or teasers.
+    """
+    depth = _depths(blocks)
+    if lines and all(depth[b] for _, _, b in lines):  # a form around the whole page
+        for i, block in enumerate(blocks):
+            block.side = block.side and block.form != i
+        depth = _depths(blocks)
+    texts: dict[int, bool] = {}  # declared elements with lines of their own, and whether these are more than headings and links
+    for _, size, b in lines:
+        of = blocks[b].declared
+        if of and depth[b] == depth[of]:
+            texts[of] = texts.get(of, False) or (size > 0 and blocks[b].tag not in _HEADINGS)
+    texts = {b: True for b, more in texts.items() if more} or texts
+    least = min((depth[b] for b in texts), default=0)
+    if least:
+        around = {0}
+        for b in (b for b in texts if depth[b] == least):
+            while b not in around:
+                around.add(b)
+                blocks[b].side = False
+                b = blocks[b].parent
+        depth = _depths(blocks)
+    return [d > 0 for d in depth]
+
+
+def _depths(blocks: list[Block]) -> list[int]:
+    """How many side parts each block is in, itself included."""
+    depth = [0] * len(blocks)
+    for i, block in enumerate(blocks):
+        depth[i] = depth[block.parent] + block.side
+    return depth
+
+
+def _names(attributes: str) -> set[str]:
+    """The names in an element's class, id and role."""
     if "=" not in attributes:
         return set()
     named = (m.groups() for m in _ATTRIBUTE.finditer(attributes))
-    return {w for name, value in named if name.lower() in ("class", "id", "role") for w in _SPLIT.split(value.lower()) if w}
+    return {w for name, value in named if name.lower() in ("class", "id", "role") for w in value.strip("\"'").lower().split()}

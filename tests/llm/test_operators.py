@@ -227,6 +227,23 @@ def test_main_text_keeps_its_links():
     assert html_text.main_text(f"{menu}<div>{story}</div><article><a href=/3>Another story</a></article>") == words
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='layout has-sidebar'>{}</div>", "<div class=sidebar>{}</div>", "<form id=page><nav>Menu</nav>{}</form><p>About us</p>",
+        "<main><h1></h1><div class=promo>{}</div></main>", "<form>{}<aside><article class=related>A teaser.</article></aside></form>",
+        "{}<div class=comments><article class=comment>I disagree.</article></div>",
+    ],
+)
+def test_main_text_survives_what_is_around_it(page):
+    # Made-up pages.
+    for name in ("", "post comments-open", "related"):
+        article = f"<article class='{name}'><h1>Title</h1><p>A story.</p><div class=comments>I agree.</div></article>"
+        assert html_text.main_text(page.format(article)) == "Title A story."
+    story = "Some words of a story that goes on for a while."
+    assert html_text.main_text(f"<form><div class=has-sidebar><p>{story}<p>{story}</div><footer>About us</footer></form>") == f"{story} {story}"
+
+
 def test_extract_text_keeps_rows(spark):
     pages = spark.createDataFrame([(1, None, "t"), (1, "<p>x</p>", "t"), (2, "<p>x</p>", None)], "page_id long, html string, Text string")
     assert sorted((r["page_id"], r["text"], r["n_chars"]) for r in rows(html_text.extract_text(pages))) == [(1, "", 0), (1, "x", 1), (2, "x", 1)]
