@@ -25,9 +25,9 @@ def set_aside(docs: DataFrame) -> tuple[DataFrame, list]:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that have no language: null texts and texts without letters."""
+    """Drop documents that have no language: null texts and texts without letters. Without any labels, all others stay too."""
     docs, columns = set_aside(docs)
-    return languages.predict_languages(docs, train=F.lit(True)).where("lang_pred != 'und'").select(*columns)
+    return languages.predict_languages(docs, train=F.lit(True)).where("lang_pred != 'und' or score is null").select(*columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

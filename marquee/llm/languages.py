@@ -33,14 +33,14 @@ _SPREAD = np.array([0, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD9
 def predict_languages(docs: DataFrame, train: Column, per_language: int = PER_LANGUAGE) -> DataFrame:
     """``docs`` with ``lang_pred`` string and ``score`` double, from the whole ``text`` alone.
 
-    The model learns from rows that ``train`` marks and whose ``lang`` is not
-    null: about ``per_language`` of each language, drawn at random with a fixed
-    seed, or all if there are fewer. Texts that are null or have no letters get
-    ``und`` and score 0, and so does every text if there is nothing to learn
-    from. Ties go to the language that sorts first. The score is the regression's
+    The model learns from rows that ``train`` marks and whose ``lang`` is
+    neither null nor ``und``: about ``per_language`` of each language, drawn at
+    random with a fixed seed, or all if there are fewer. Texts that are null or
+    have no letters get ``und`` and score 0. If there is nothing to learn from,
+    all others get ``und`` and a null score. Ties go to the language that sorts first. The score is the regression's
     value for the language, cut to 0 to 1.
     """
-    labelled = docs.where(train & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = docs.where(train & (F.col("lang") != "und") & F.col("text").rlike(r"\p{L}"))
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # a row for each language
     languages = sorted(counts)
     weights = None
@@ -52,16 +52,17 @@ def predict_languages(docs: DataFrame, train: Column, per_language: int = PER_LA
         for batch in batches:
             table = pa.Table.from_batches([batch])
             texts = table["text"].to_pylist()
-            known = np.array([weights is not None and t is not None and _LETTER.search(t) is not None for t in texts], dtype=bool)
+            known = np.array([t is not None and _LETTER.search(t) is not None for t in texts], dtype=bool)
             best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
             for a in range(0, len(texts), _ROWS):
-                if known[a : a + _ROWS].any():
+                if weights is not None and known[a : a + _ROWS].any():
                     rows = presence(texts[a : a + _ROWS])
                     values = rows.astype(np.float32) @ weights / np.sqrt(np.maximum(rows.sum(axis=1), 1))[:, None]
                     best[a : a + _ROWS], score[a : a + _ROWS] = values.argmax(axis=1), values.max(axis=1)
-            named = [languages[b] if k else "und" for b, k in zip(best.tolist(), known.tolist(), strict=True)]
+            named = [languages[b] if k and languages else "und" for b, k in zip(best.tolist(), known.tolist(), strict=True)]
             score = np.where(known, np.clip(score, 0, 1), 0.0)
-            yield from put_columns(table, {"lang_pred": pa.array(named, pa.string()), "score": pa.array(score)}).to_batches()
+            score = pa.array(score, mask=known if weights is None else None)
+            yield from put_columns(table, {"lang_pred": pa.array(named, pa.string()), "score": score}).to_batches()
 
     return docs.mapInArrow(run, put_fields(docs.schema, "lang_pred string, score double"))
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.rows import documents, none
 
@@ -21,6 +24,14 @@ def test_stages_keep_columns_and_take_effect(spark, tmp_path):
     assert all(r["text"] and passage not in r["text"] for r in docs.collect())
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_unlabelled_documents_stay(spark, tmp_path, label):
+    docs = documents(spark).withColumn("lang", F.lit(label).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    expected = docs.where(F.col("text").rlike(r"\p{L}"))
+    assert sorted(map(repr, kept.collect())) == sorted(map(repr, expected.collect())) != []
+
+
 def test_stages_take_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     for _, stage in corpus_pipeline.STAGES:
