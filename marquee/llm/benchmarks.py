@@ -13,14 +13,15 @@ import re
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.words import put_columns, put_fields
+from marquee.session import work_dir
 
 WINDOW = 10
 #: One automaton holds items of about so many characters, which bounds its memory. Larger benchmarks get several of
-#: them, and the texts are scanned by one after the other.
+#: them. The texts are written after each one's scan, so only one is in memory at a time.
 AUTOMATON_CHARS = 500_000
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 # The same words in UTF-8: A-Z becomes a-z, and every byte outside a word becomes a space.
@@ -45,16 +46,29 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     without an id are left out. A null text has no words. Repeated rows change
     nothing for other rows.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna()
+    spark = docs.sparkSession
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna().distinct()
     parts = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // AUTOMATON_CHARS
     marked = docs.withColumn("_found", F.lit(None).cast(_FOUND))
+    root = work_dir(spark, "benchmark_passages")
     for part in range(parts):
+        if part:
+            marked.write.parquet(f"{root}/{part}")
+            marked = spark.read.schema(marked.schema).parquet(f"{root}/{part}")
+            if part > 1:
+                _remove(spark, f"{root}/{part - 1}")
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         marked = marked.mapInArrow(_scanner(_windows(own.collect(), window)), marked.schema)
     fields = "n_words long, n_hit long, items array<string>, passages array<struct<start: long, end: long>>"
     return marked.mapInArrow(_summaries, put_fields(docs.schema, fields))
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Remove the texts of the scan before the last one, so that disk doesn't fill with a copy for each automaton."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _windows(items: list[tuple[str, str]], window: int) -> dict[str, list[str]]:
     """The windows of some items, between spaces, each with the ids of the items that have it."""
     found: dict[str, set[str]] = {}

@@ -64,6 +64,19 @@ def test_benchmark_passages_are_found_in_place(spark, monkeypatch):
     assert rows(benchmarks.find_passages(none(spark), items)) == []
 
 
+def test_one_part_of_a_benchmark_is_in_memory_at_a_time(spark, monkeypatch):
+    held = []
+    windows = benchmarks._windows
+    monkeypatch.setattr(benchmarks, "_windows", lambda items, window: held.append(len(items)) or windows(items, window))
+    monkeypatch.setattr(benchmarks, "AUTOMATON_CHARS", 40)
+    items = [(i, f"item {i} ba") for i in range(12)] + [(99, "one")] * 500
+    found = benchmarks.find_passages(documents(spark), spark.createDataFrame(items, "item_id long, text string"))
+    assert len(held) > 2 and sum(held) == 13
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 2  # the last scan and the summaries
+    assert [r["items"] for r in rows(found) if r["text"] == "one"] == [["99"]]
+
+
 def test_text_scores(spark):
     docs = documents(spark)
     train = F.crc32(F.col("doc_id").cast("string")) % 5 != 1
