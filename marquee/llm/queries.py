@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import benchmarks, html_text, language_model, languages, mixing, repeats, simhash, token_lengths, urls
+from marquee.llm import (
+    benchmarks, centroids, html_text, language_model, languages, mixing, personal_data, repeats, resampling, simhash, token_lengths, urls,
+)
 from marquee.session import prepare
 
 #: Host, path and verdict of the rules for crawled pages.
@@ -84,3 +86,29 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def context_limits(spark: SparkSession, folder: str) -> DataFrame:
     """What every context limit keeps of the documents' tokens."""
     return token_lengths.context_limits(token_lengths.length_histogram(read(spark, folder, "documents")))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank if it is among the twentieth that is drawn."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    weighed = resampling.weigh_texts(docs, read(spark, folder, "benchmark")).drop("text")
+    return resampling.draw(weighed).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding's cluster and its distance to the cluster's centroid."""
+    return centroids.cluster_vectors(read(spark, folder, "embeddings"))
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How much personal data every document has, and where."""
+    found = personal_data.find_spans(read(spark, folder, "documents").select("doc_id", "text"))
+    place = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
+    joined = lambda spans: F.array_join(F.transform(spans, place), ",")
+    found = found.select("doc_id", "spans", F.filter("spans", lambda s: s["base"]).alias("base"))
+    counts = [F.size(F.filter("base", _of_kind(kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def _of_kind(kind: str):
+    return lambda s: s["kind"] == kind
