@@ -157,8 +157,10 @@ def _cell(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
 def learn_weights(bucket: np.ndarray, pair: np.ndarray, single: np.ndarray, n: np.ndarray, even: float) -> np.ndarray:
     """Weights of the pair, single and even estimates for each of 65 buckets, by expectation-maximisation.
 
-    Buckets without held-out tokens get the weights of all tokens together,
-    those of unseen contexts none for the pair.
+    Each estimate counts as having explained a tenth of a token more than it did, so no
+    weight falls to zero where all held-out tokens were known. Buckets without
+    held-out tokens get the weights of all tokens together, those of unseen
+    contexts none for the pair.
     """
     rates = np.stack([np.where(c < 0, 0.0, np.exp(-np.maximum(c, 0) * STEP)) for c in (pair, single)] + [np.full(len(n), even)], axis=1)
 
@@ -167,7 +169,7 @@ def learn_weights(bucket: np.ndarray, pair: np.ndarray, single: np.ndarray, n: n
         for _ in range(200):
             share = rates[rows] * weights
             share *= (n[rows] / share.sum(axis=1))[:, None]
-            new = share.sum(axis=0) / n[rows].sum()
+            new = (share.sum(axis=0) + 0.1) / (n[rows].sum() + 0.3)
             done = np.abs(new - weights).max() < 1e-7
             weights = new
             if done:

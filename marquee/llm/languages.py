@@ -11,8 +11,6 @@ second factor is the same for all texts, so both are multiplied out once.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,7 +23,6 @@ BITS = 15
 ORDERS = 3
 #: The most labelled texts of one language that the model is fitted on, and how many landmarks it has.
 PER_LANGUAGE, LANDMARKS = 400, 300
-_LETTER = re.compile(r"[^\W\d_]")
 _ROWS = 256
 _SPREAD = np.array([0, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
@@ -52,7 +49,7 @@ def predict_languages(docs: DataFrame, train: Column, per_language: int = PER_LA
         for batch in batches:
             table = pa.Table.from_batches([batch])
             texts = table["text"].to_pylist()
-            known = np.array([t is not None and _LETTER.search(t) is not None for t in texts], dtype=bool)
+            known = np.array([t is not None and any(map(str.isalpha, t)) for t in texts], dtype=bool)
             best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
             for a in range(0, len(texts), _ROWS):
                 if weights is not None and known[a : a + _ROWS].any():

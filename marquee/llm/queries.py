@@ -40,7 +40,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language; a third of the documents is never learned from."""
     docs = read(spark, folder, "documents").select("doc_id", "text", "lang")
     found = languages.predict_languages(docs, train=~fold(3))
-    return found.select("doc_id", fold(3).alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", fold(3).alias("held_out"), "lang_pred", F.coalesce("score", F.lit(0.0)).alias("score"))
 
 
 def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -20,6 +21,9 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's tokenizer splits text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The pattern can't take runs of white space of about a million characters; from this length on they are encoded apart.
+LONG_SPACE = 1 << 16
+
 
 def encoder(ranks: bytes) -> tiktoken.Encoding:
     """The tokenizer of a file of base64 tokens and ranks."""
@@ -27,6 +31,22 @@ def encoder(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens={})
 
 
+def count_tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    """The number of tokens of a text.
+
+    The pattern takes white space up to the end of a text as one piece, and
+    before a word all of it but the last character. So do the pieces here.
+    """
+    if len(text) < LONG_SPACE:
+        return len(encoding.encode_ordinary(text))
+    count = at = 0
+    for run in re.finditer(rf"(?:(?![\x1c-\x1f])\s){{{LONG_SPACE},}}", text):
+        end = run.end() - (run.end() < len(text))
+        count += len(encoding.encode_ordinary(text[at : run.start()])) + len(encoding._encode_single_piece(text[run.start() : end]))
+        at = end
+    return count + len(encoding.encode_ordinary(text[at:]))
+
+
 def length_histogram(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """``length`` and ``documents`` long: how many texts of ``docs`` have that many tokens.
 
@@ -39,10 +59,10 @@ def length_histogram(docs: DataFrame, vocabulary: str | None = None) -> DataFram
         ranks = file.read()
 
     def run(batches):
-        encode = encoder(ranks).encode_ordinary
+        encoding = encoder(ranks)
         counts: Counter[int] = Counter()
         for batch in batches:
-            counts.update(len(encode(text)) if (text := t.as_py()) else 0 for t in batch["text"])
+            counts.update(count_tokens(encoding, text) if (text := t.as_py()) else 0 for t in batch["text"])
         yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.int64()), pa.array(counts.values(), pa.int64())], names=["length", "documents"])
 
     found = docs.select("text").mapInArrow(run, "length long, documents long")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import re
 import zlib
 from collections import Counter
@@ -93,6 +94,43 @@ def test_text_scores(spark):
     assert rows(language_model.score_texts(none(spark), train)) == []
 
 
+def test_text_scores_equal_a_plain_bigram_model(spark):
+    docs = documents(spark)
+    train = F.crc32(F.col("doc_id").cast("string")) % 5 != 1
+    fold = F.when(~F.coalesce(train, F.lit(False)), 2).when(F.pmod(F.xxhash64("text"), F.lit(10)) == 0, 1).otherwise(0)
+    texts = [([*SPACE.findall((r["text"] or "").translate(FOLD)), "\0"], r["fold"]) for r in rows(docs.withColumn("fold", fold))]
+
+    def counts(folds):
+        single, pair, before = Counter(), Counter(), Counter()
+        for own, f in texts:
+            if f in folds:
+                single.update(own)
+                pair.update(zip(["", *own], own))
+                before.update(["", *own[:-1]])
+        return single, pair, before
+
+    def estimates(own, single, pair, before):
+        total = sum(single.values())
+        return [(before[a], pair[a, b] / max(before[a], 1), single[b] / total, 1 / (len(single) + 1)) for a, b in zip(["", *own], own)]
+
+    single, pair, before = counts({0})
+    cell = lambda x: -1 if x == 0 else round(-math.log(x) / language_model.STEP)
+    held = Counter((n.bit_length(), cell(p), cell(s)) for own, f in texts if f == 1 for n, p, s, _ in estimates(own, single, pair, before))
+    weights = language_model.learn_weights(*np.array([(*k, n) for k, n in sorted(held.items())]).T, even=1 / (len(single) + 1))
+    model = counts({0, 1})
+    expected = Counter()
+    for own, _ in texts:
+        expected[round(sum(math.log10(np.dot(weights[n.bit_length()], (p, s, e))) for n, p, s, e in estimates(own, *model)), 6)] += 1
+    assert Counter(round(r["score"], 6) for r in rows(language_model.score_texts(docs, train))) == expected
+
+
+def test_unseen_words_keep_a_chance(spark):
+    docs = [(i, "the1 cat sat on the1 mat") for i in range(400)] + [(1000, "the1 neverseen")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    worst = min(r["score"] for r in rows(language_model.score_texts(docs, F.col("doc_id") < 1000)))
+    assert -20 < worst < -2
+
+
 def test_mixture_weights_find_the_maximum_likelihood():
     # Made-up counts: pairs explain tokens after frequent contexts, single tokens explain them after rare ones.
     cells = np.array([[9, 7, 80, 90], [9, -1, 60, 10], [1, -1, 50, 100]])
@@ -139,7 +177,7 @@ def test_languages_of_held_out_texts(spark):
     rng = np.random.default_rng(0)
     say = lambda parts: " ".join("".join(rng.choice(parts, 3)) for _ in range(12))
     data = [(i, say(["ka", "to", "mi"]), "x") if i % 2 else (i, say(["sch", "ung", "er"]), "y") for i in range(80)]
-    docs = spark.createDataFrame(data + [(None, None, "x"), (98, "12 !", "y"), (99, "", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(data + [(None, None, "x"), (98, "12 ! ½ ² ①", "y"), (99, "", None)], "doc_id long, text string, lang string")
     found = rows(languages.predict_languages(docs, F.col("doc_id") < 40))
     assert all(r["lang_pred"] == r["lang"] and 0 < r["score"] <= 1 for r in found if r["doc_id"] is not None and r["doc_id"] < 90)
     assert [(r["lang_pred"], r["score"]) for r in found if r["doc_id"] in (None, 98, 99)] == [("und", 0.0)] * 3
@@ -187,6 +225,15 @@ def test_token_lengths(spark):
     assert found[2]["tokens_kept"] == 5 and rows(token_lengths.context_limits(token_lengths.length_histogram(none(spark)))) == []
 
 
+def test_very_long_white_space_is_counted():
+    with open(f"{os.environ['TOKENIZER_DIR']}/{token_lengths.VOCABULARY}", "rb") as file:
+        encoding = token_lengths.encoder(file.read())
+    assert token_lengths.count_tokens(encoding, " " * 5_000_000 + "word") == 5_000_000
+    n = token_lengths.LONG_SPACE
+    for text in (" " * n + "word", "a b" + "\n" * n + " c", " " * n, "x" + "\t" * (n + 3) + "y  z" + " " * 2 * n, " " * (n - 1) + "\x1c" + " " * n + "!"):
+        assert token_lengths.count_tokens(encoding, text) == len(encoding.encode_ordinary(text))
+
+
 def test_url_rules(spark):
     rules = [("com", "/", "allow"), ("bad.com", "/x", "block"), ("ok.bad.com", "/x", "allow"), ("dup.org", "/", "allow"), ("dup.org", "/", "block"), (None, "/", "block")]
     expected = {
