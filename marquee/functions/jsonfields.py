@@ -22,14 +22,15 @@ def scalar_field(text: Column, field: str) -> Column:
     """Field of a JSON object as text when it is a string, number or boolean; NULL otherwise.
 
     Strings give their content, numbers and booleans their JSON text; missing
-    fields, JSON null, objects and arrays give NULL.
+    fields, JSON null, objects and arrays give NULL. A repeated field has its
+    last value.
     """
     value = F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant")
     kind = F.schema_of_variant(value)
     nested = kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "VOID")
-    return F.when(kind.isNotNull() & ~nested, F.get_json_object(text, f"$.{field}"))
+    return F.when(kind.isNotNull() & ~nested, text_field(text, field))
 
 
 def text_field(text: Column, field: str) -> Column:
-    """Field of a JSON object as text (objects and arrays as their JSON text), NULL when absent."""
-    return F.get_json_object(text, f"$.{field}")
+    """Field of a JSON object as text (objects and arrays as their JSON text), NULL when absent; of a repeated field, the last."""
+    return F.try_variant_get(F.try_parse_json(text), f"$.{field}", "string")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,8 @@ from marquee.schemas import RAW_REVENUE
 
 ERROR_QUOTE = "A quote is never closed"
 ERROR_FIELDS = "A record does not have six fields"
+#: Lines end in LF here, so that line ends may differ within a file and those inside quotes stay as they are.
+CSV_OPTIONS = {"header": True, "lineSep": "\n", "escape": '"', "quote": '"', "nullValue": "\u0000", "emptyValue": "", "encoding": "UTF-8"}
 
 
 def csv_stage_scan(spark: SparkSession, path: str, multiline: bool = True, with_source_file: bool = True) -> DataFrame:
@@ -27,29 +29,24 @@ def csv_stage_scan(spark: SparkSession, path: str, multiline: bool = True, with_
     distributor text feeds the movie key, so the two must stay apart). The
     reader fails on malformed lines instead of dropping them.
     """
-    df = (
-        spark.read.schema(RAW_REVENUE)
-        .option("header", True)
-        .option("multiLine", multiline)
-        .option("escape", '"')
-        .option("quote", '"')
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .option("mode", "FAILFAST")
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
-    if with_source_file:
-        df = df.withColumn("source_file", F.col("_metadata.file_path"))
-        df = df.select("source_file", *RAW_REVENUE.fieldNames())
-    return df
+    df = spark.read.schema(RAW_REVENUE).options(**CSV_OPTIONS, multiLine=multiline, mode="FAILFAST").csv(path)
+    source_file = [F.col("_metadata.file_path").alias("source_file")] if with_source_file else []
+    return df.select(*source_file, *_columns())
+
+
+def _columns() -> list[Column]:
+    """The columns of a record. Where a line ends in CRLF, an unquoted last field still holds the CR."""
+    *names, last = RAW_REVENUE.fieldNames()
+    cut = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
+    return [*map(F.col, names), F.when(F.endswith(F.col(last), F.lit("\r")), cut).otherwise(F.col(last)).alias(last)]
 
 
 def read_csv_files(spark: SparkSession, folder: str, staged: str) -> tuple[DataFrame, DataFrame]:
     """Rows of every sound revenue CSV file under ``folder``, and the other files with the reason: (rows, failed).
 
     A file fails as a whole if a record has more or fewer than six fields or a
-    quote is never closed. ``source_file`` is the file's path below ``folder``.
+    quote is never closed. Lines end in LF or CRLF, which may change within a
+    file. ``source_file`` is the file's path below ``folder``.
     Records are parsed once, into a new table at ``staged``. One task streams
     each file, because only its start tells which line breaks are inside quotes.
     """
@@ -58,11 +55,10 @@ def read_csv_files(spark: SparkSession, folder: str, staged: str) -> tuple[DataF
     name = F.substr(F.regexp_replace("_metadata.file_path", scheme, "/"), F.lit(below)).alias("source_file")
     records = (
         spark.read.schema(T.StructType([*RAW_REVENUE.fields, T.StructField("broken", T.StringType())]))
-        .options(header=True, multiLine=True, escape='"', nullValue="\u0000", emptyValue="", encoding="UTF-8")
-        .options(mode="PERMISSIVE", columnNameOfCorruptRecord="broken", recursiveFileLookup=True)
+        .options(**CSV_OPTIONS, multiLine=True, mode="PERMISSIVE", columnNameOfCorruptRecord="broken", recursiveFileLookup=True)
         .csv(folder)
     )
-    records = records.select(name, *RAW_REVENUE.fieldNames(), F.col("broken").isNotNull().alias("broken"))
+    records = records.select(name, *_columns(), F.col("broken").isNotNull().alias("broken"))
     records.write.parquet(staged)
     records = spark.read.schema(records.schema).parquet(staged)
 

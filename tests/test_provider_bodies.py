@@ -19,6 +19,16 @@ def test_bodies_that_look_like_objects(spark):
     assert all(found[i]["payload"] is None for i in range(len(objects), len(found)))
 
 
+def test_a_repeated_field_has_its_last_value(spark):
+    # Deliberately contradictory bodies, made up for the test.
+    bodies = ['{"Response":"True","imdbID":"tt1","Type":"movie","Year":"2001","Response":"False","Error":"Movie not found!"}',
+              '{"Response":"False","Error":"Movie not found!","Error":null,"Response":"True","imdbID":"tt1","Type":"movie","Year":"1999","Year":2001}']
+    rows = [(b, 200, False, 2001, "t") for b in bodies]
+    answers = spark.createDataFrame(rows, "body string, http_status bigint, transport_error boolean, year bigint, title string")
+    found = {(r["outcome"], r["error_message"]) for r in enrich.classify_responses(answers, SECRET).collect()}
+    assert found == {("not_found", "Movie not found!"), ("succeeded", None)}
+
+
 def test_empty_tables_can_be_written_and_read(spark, tmp_path):
     from marquee.plans import ingest, marts
 

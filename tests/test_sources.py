@@ -133,3 +133,20 @@ def test_csv_files_load_whole_or_not_at_all(spark, tmp_path):
     assert sorted(map(tuple, failed.collect())) == [
         ("long.csv", ERROR_FIELDS), ("open.csv", ERROR_QUOTE), ("short.csv", ERROR_FIELDS),
     ]
+
+
+def test_csv_line_ends_may_differ_within_a_file(spark, tmp_path):
+    from marquee.sources.csv import csv_stage_scan, read_csv_files
+
+    # Deliberately mixed line ends, made up for the test.
+    (tmp_path / "in").mkdir()
+    header = "id,date,title,revenue,theaters,distributor"
+    lines = ["a,d,t,1,2,x\r\n", 'b,d,"t\r\nu",1,2,"x\r\ny"\r\n', "c,d,t,1,2,\r\n", 'd,d,t,1,2,""\r\n', "e,d,t,1,2,\n", "f,d,t,1,2,x\n", "g,d,t,1,2,x"]
+    expected = [("a", "t", "x"), ("b", "t\r\nu", "x\r\ny"), ("c", "t", None), ("d", "t", ""), ("e", "t", None), ("f", "t", "x"), ("g", "t", "x")]
+    for name, end in (("lf.csv", "\n"), ("crlf.csv", "\r\n")):
+        (tmp_path / "in" / name).write_text(header + end + "".join(lines), newline="")
+        found = csv_stage_scan(spark, str(tmp_path / "in" / name)).collect()
+        assert [(r["id"], r["title"], r["distributor"]) for r in found] == expected
+    rows, failed = read_csv_files(spark, str(tmp_path / "in"), str(tmp_path / "staged"))
+    assert failed.count() == 0
+    assert sorted((r["id"], r["title"], r["distributor"] or "-") for r in rows.collect()) == sorted((a, b, c or "-") for a, b, c in expected * 2)
