@@ -5,13 +5,16 @@ are summed over sliding windows of lines. The main text begins where the sums
 surge and ends where they dive to nothing. Text in links and in parts that a page
 declares as something else (menus, headers, footers, sidebars, notices, adverts,
 forms, comments) counts as no text, so such lines form the valleys between.
-Only those parts are left out of the main text; links in it belong to it.
+Where a page declares its main text, each line of that makes a surge by itself,
+and the rest of the page counts as no text. Only the parts named above are left
+out between the surge and the dive; links there belong to the main text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -44,6 +47,15 @@ _ASIDE_WORDS = frozenset(
     "comment-list comments-area comment-respond comment-form related-posts related-articles share-buttons social-share social-links".split()
 )
 _MAIN_TAGS, _MAIN_WORDS = frozenset(("article", "main")), frozenset(("article", "post", "entry", "main", "story"))
+# End tags may be missing. A paragraph ends where one of these begins.
+_BLOCKS = frozenset(
+    "address article aside blockquote center details dialog dd dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup li main menu "
+    "nav ol p pre search section summary table ul".split()
+)
+# List items, cells, rows and row groups end where the next one of their table or list begins.
+_PARAGRAPH, _ITEM, _CELL, _ROW, _ROWS = range(5)
+_ENDS = {"p": _PARAGRAPH, "li": _ITEM, "dt": _ITEM, "dd": _ITEM, "td": _CELL, "th": _CELL, "tr": _ROW, "thead": _ROWS, "tbody": _ROWS, "tfoot": _ROWS}
+_CELLS = frozenset("table td th caption".split())
 # A form that has one of these in it is around the page, not a part of it.
 _PAGE_TAGS = frozenset("article main nav aside".split())
 
@@ -57,6 +69,7 @@ class Block:
     side: bool  # looks like a part that isn't the main text
     declared: int  # the nearest article or main element, which may be itself; 0 without one
     form: int  # the nearest form that is a side part only because it is a form, or 0
+    ends: tuple[int, ...] = (0,) * 5  # the open paragraph, item, cell, row and row group that a new one ends, or 0
 
 
 class Line(NamedTuple):
@@ -87,30 +100,34 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def main_text(page: str | None) -> str:
     """The main text of one page."""
     lines = page_lines(page or "")
-    declared = [line for line in lines if line.main and not line.side]
-    start, end, surges = _span(lines)
+    sizes = [line.size for line in lines]
+    declared = [line.main and not line.side for line in lines]
     # Links alone, such as teasers, are the main text only if there is no story elsewhere.
-    if declared and (not surges or any(line.size for line in declared)):
-        return " ".join(line.text for line in declared)
+    if any(map(min, declared, sizes)) or max(_window_sums(sizes), default=0) < SURGE:
+        sizes = [SURGE * own for own in declared] if any(declared) else sizes
+    start, end = _surge_and_dive(sizes, [line.heading and not line.side and not any(declared) for line in lines])
     return " ".join(line.text for line in lines[start:end] if not line.side)
 
 
-def _span(lines: list[Line]) -> tuple[int, int, bool]:
-    """The lines from the first surge of the window sums to the last dive, and whether there is a surge; without one, the highest sum counts as one."""
-    sizes = [line.size for line in lines]
-    sums = [sum(sizes[i : i + WINDOW]) for i in range(len(sizes))]
-    most = max(sums, default=0)
-    high = [i for i, s in enumerate(sums) if s >= min(SURGE, most) > 0]
-    if not high:
-        return 0, 0, False
+def _window_sums(sizes: list[int]) -> list[int]:
+    return [sum(sizes[i : i + WINDOW]) for i in range(len(sizes))]
+
+
+def _surge_and_dive(sizes: list[int], headings: list[bool]) -> tuple[int, int]:
+    """The lines from the first surge of the window sums to the last dive; without a surge, the highest sum counts as one."""
+    if not any(sizes):
+        return 0, 0
+    sums = _window_sums(sizes)
+    surge = min(SURGE, max(sums))
+    high = [i for i, s in enumerate(sums) if s >= surge]
     start, end = high[0], high[-1]
     while not sizes[start]:  # the window may begin with the end of a menu
         start += 1
-    while start and (sizes[start - 1] or (lines[start - 1].heading and not lines[start - 1].side)):  # short lines right before belong to it
+    while start and (sizes[start - 1] or headings[start - 1]):  # short lines right before belong to it
         start -= 1
     while end < len(sizes) and sums[end]:
         end += 1
-    return start, end, most >= SURGE
+    return start, end
 
 
 def page_lines(page: str) -> list[Line]:
@@ -120,6 +137,11 @@ def page_lines(page: str) -> list[Line]:
     size = link = at = 0
     blocks = [Block("", 0, False, 0, 0)]
     stack = [0]  # open blocks
+    counts: Counter[str] = Counter()  # of their tags
+
+    def end_block(block: int) -> None:
+        while stack[-1] >= block > 0:
+            counts[blocks[stack.pop()].tag] -= 1
 
     def end_line() -> None:
         nonlocal size
@@ -151,11 +173,16 @@ def page_lines(page: str) -> list[Line]:
             if tag in _VOID:
                 continue
             if not closing:
+                if tag in _BLOCKS:
+                    end_block(blocks[stack[-1]].ends[_PARAGRAPH])
+                if tag in _ENDS:  # a row also ends the cell before it, and a row group the row
+                    kind = _ENDS[tag]
+                    end_block(min(filter(None, blocks[stack[-1]].ends[min(kind, _CELL) : kind + 1]), default=0))
                 _open(blocks, stack[-1], tag, _names(found[3]))
                 stack.append(len(blocks) - 1)
-            elif any(tag == blocks[b].tag for b in reversed(stack)):
-                while blocks[stack.pop()].tag != tag:
-                    pass
+                counts[tag] += 1
+            elif counts[tag]:
+                end_block(next(b for b in reversed(stack) if blocks[b].tag == tag))
     pieces.append(page[at:])
     size += 0 if link else len(page[at:].strip())
     end_line()
@@ -175,7 +202,17 @@ def _open(blocks: list[Block], parent: int, tag: str, names: set[str]) -> None:
             blocks[form].side = False
             form = blocks[blocks[form].parent].form
     own = len(blocks)
-    blocks.append(Block(tag, parent, side and tag not in ("html", "body"), own if tag in _MAIN_TAGS else around.declared, own if tag == "form" and not named else form))
+    ends = list(around.ends)
+    if tag in _CELLS or tag == "button":
+        ends[_PARAGRAPH] = 0
+    if tag in _CELLS or (tag in _BLOCKS and tag not in ("address", "div", "p")):
+        ends[_ITEM] = 0
+    if tag == "table":
+        ends[_CELL:] = [0, 0, 0]
+    if tag in _ENDS:
+        ends[_ENDS[tag]] = own
+    declared = own if tag in _MAIN_TAGS else around.declared
+    blocks.append(Block(tag, parent, side and tag not in ("html", "body"), declared, own if tag == "form" and not named else form, tuple(ends)))
 
 
 def _side_parts(blocks: list[Block], lines: list[tuple[str, int, int]]) -> list[bool]:

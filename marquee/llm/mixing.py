@@ -4,8 +4,9 @@ Each source's share of all tokens is raised to an exponent between 0 (all
 sources alike) and 1 (as they are) and normalised. The exponent is found by
 bisection: the largest one whose weights reach a target entropy, or the smallest
 one that repeats no source more often than allowed. The weights then become
-token budgets. A budget is whole epochs of a source and a part of one more. An
-epoch is a permutation of the source's blocks and of the documents in them; the
+token budgets. A budget is whole epochs of a source and a part of one more. A
+document belongs to one block for good. An epoch is a permutation of the
+source's blocks and of the documents in them; the
 part takes whole blocks in that order, then documents of one last block until
 its tokens are reached.
 """
@@ -15,12 +16,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.session import work_dir
 
-#: An epoch's blocks, numbered by the first bits of a hash of the document.
+#: Blocks are numbered by so many bits, at first by those of a hash of the document.
 BLOCK_BITS = 16
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -96,12 +97,16 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, repeats: float |
     return rows.select(*kept, "n_tokens", "epoch", _block("place").alias("block"), "place")
 
 
-def _place(order, epoch):
-    """A document's place in an epoch: another permutation for each."""
-    return F.xxhash64(order, epoch)
+def _place(order: Column, epoch: Column) -> Column:
+    """A document's place in an epoch: its block's first, then its own among the block's documents."""
+    most = (1 << BLOCK_BITS) - 1
+    # An odd factor and a shift permute the blocks' numbers.
+    block = F.shiftrightunsigned(order, 64 - BLOCK_BITS) * F.xxhash64(epoch).bitwiseAND(most).bitwiseOR(1) + F.xxhash64(epoch, F.lit(1)).bitwiseAND(most)
+    block = block.bitwiseAND(most) - (1 << (BLOCK_BITS - 1))
+    return F.shiftleft(block, 64 - BLOCK_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(order, epoch), BLOCK_BITS))
 
 
-def _block(place: str):
+def _block(place: str) -> Column:
     return (F.shiftright(place, 64 - BLOCK_BITS) + (1 << (BLOCK_BITS - 1))).cast("int")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -217,6 +218,21 @@ def test_mixture_reaches_its_budget(spark):
     assert rows(mixing.mix_sources(none(spark))) == []
 
 
+def test_epochs_permute_blocks_and_their_documents(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_BITS", 4)
+    data = [(i, "w " * 5, "ab"[i > 1900]) for i in range(2000)]
+    mixed = rows(mixing.mix_sources(spark.createDataFrame(data, "doc_id long, text string, source string"), entropy=1.0, repeats=None))
+    epochs = {}
+    for r in sorted((r for r in mixed if r["source"] == "b"), key=lambda r: r["place"]):
+        epochs.setdefault(r["epoch"], {}).setdefault(r["block"], []).append(r["doc_id"])
+    whole = [e for e, blocks in epochs.items() if sum(map(len, blocks.values())) == 99]
+    assert len(whole) > 10
+    held = {frozenset(frozenset(ids) for ids in epochs[e].values()) for e in whole}
+    assert len(held) == 1 and len(next(iter(held))) > 10  # the same documents share a block in every epoch
+    assert len({tuple(i for b in sorted(epochs[e]) for i in epochs[e][b]) for e in whole}) == len(whole)
+    assert len({tuple(min(epochs[e][b]) for b in sorted(epochs[e])) for e in whole}) > len(whole) // 2
+
+
 def test_token_lengths(spark):
     docs = spark.createDataFrame([("one two",), ("one",), ("",), (None,), ("one two",)], "text string")
     found = {r["context_limit"]: r for r in rows(token_lengths.context_limits(token_lengths.length_histogram(docs)))}
@@ -274,6 +290,37 @@ def test_main_text():
     assert html_text.main_text("<p class='" * 3000) is not None
 
 
+def test_main_text_without_optional_end_tags():
+    # Made-up pages.
+    pages = {
+        "<article><h1>T</h1><p class=notice>Cookies</p><p>Story text</p></article>": "T Story text",
+        "<article><ul><li class=share>Tweet</li><li>One<ul><li class=ad>Buy</li><li>Inner</li></ul></li><li>Two</li></ul></article>": "One Inner Two",
+        "<main><table><thead><tr><th class=ad>x</th><th>A</th></tr></thead><tbody><tr class=promo><td>y</td></tr><tr><td>B<p>C</p></td></tr></tbody></table></main>": "A B C",
+        "<article><dl><dt class=login>Sign in</dt><dd>Word</dd></dl><div><p class=ad>Buy</p><h2>Next</h2></div></article>": "Word Next",
+    }
+    for page, text in pages.items():
+        bare = re.sub("</(p|li|dt|dd|tr|td|th|thead|tbody)>", "", page)
+        assert (html_text.main_text(page), html_text.main_text(bare)) == (text, text) and bare != page
+
+
+def test_surge_and_dive_choose_the_text(monkeypatch):
+    # A made-up page.
+    page = "<p>Before</p><div></div>" + "<p>A</p>" * 3 + "<article><p>Story</p></article><p>After</p>"
+    assert html_text.main_text(page) == "Story"
+    monkeypatch.setattr(html_text, "_surge_and_dive", lambda sizes, headings: (0, len(sizes)))
+    assert html_text.main_text(page) == "Before A A A Story After"
+
+
+def test_main_text_takes_time_in_proportion():
+    def seconds(n):
+        start = time.process_time()
+        for piece in ("<div>x", "<td><p>x", "<p><button><foo><div></div>"):
+            html_text.main_text(piece * n + "</p></bar>" * n)
+        return time.process_time() - start
+
+    assert seconds(40_000) < 12 * max(seconds(10_000), 0.1)
+
+
 def test_main_text_keeps_its_links():
     # Made-up pages.
     story = "<p>Some words of a story that goes on for a while.</p>" * 3
