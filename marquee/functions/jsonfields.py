@@ -25,10 +25,14 @@ def scalar_field(text: Column, field: str) -> Column:
     fields, JSON null, objects and arrays give NULL. A repeated field has its
     last value.
     """
-    value = F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant")
-    kind = F.schema_of_variant(value)
+    return scalar_of(F.try_parse_json(text), field)
+
+
+def scalar_of(parsed: Column, field: str) -> Column:
+    """:func:`scalar_field` of an object that is parsed already, for jobs that read many fields."""
+    kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{field}", "variant"))
     nested = kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "VOID")
-    return F.when(kind.isNotNull() & ~nested, text_field(text, field))
+    return F.when(kind.isNotNull() & ~nested, F.try_variant_get(parsed, f"$.{field}", "string"))
 
 
 def text_field(text: Column, field: str) -> Column:

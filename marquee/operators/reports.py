@@ -231,3 +231,25 @@ def first_week_revenue(report: DataFrame) -> DataFrame:
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,9)").alias("first_week_revenue"),
         F.count(F.lit(1)).alias("reported_days"),
     )
+
+
+def revenue_gaps(fact: DataFrame, titles: DataFrame) -> DataFrame:
+    """Each movie's unbroken runs of days with rows, and how many days without rows follow.
+
+    Revenue is summed by movie and day first. Days of one run differ from their
+    rank by the same amount, so ranks tell runs apart; one shuffle by movie
+    serves the ranks, the runs and the gaps.
+    """
+    days = fact.where("movie_key IS NOT NULL").groupBy("movie_key", "revenue_date").agg(F.sum("revenue").alias("revenue"))
+    rank = F.row_number().over(Window.partitionBy("movie_key").orderBy("revenue_date"))
+    runs = days.withColumn("run", F.date_sub("revenue_date", rank)).groupBy("movie_key", "run").agg(
+        F.min("revenue_date").alias("first_date"),
+        F.max("revenue_date").alias("last_date"),
+        F.count("*").alias("day_count"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"),
+    )
+    following = F.lead("first_date").over(Window.partitionBy("movie_key").orderBy("first_date"))
+    gap = (F.datediff(following, "last_date") - 1).cast("bigint")
+    return _attach_title(runs.withColumn("gap_days", gap), titles).select(
+        "movie_key", "movie_title", "first_date", "last_date", "day_count", "revenue", "gap_days"
+    )

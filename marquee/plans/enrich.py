@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from marquee.operators import enrich
+from marquee.operators import enrich, matching
 from marquee.plans.common import NOW, PROVIDER_KEY, table, tables
 from marquee.schemas import BATCH_ATTEMPTS, FETCH_ATTEMPTS, FETCH_BATCHES, FETCH_CONTROL
 from marquee.session import work_dir
@@ -321,3 +321,8 @@ def enrichment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     state, _ = run_enrichment(spark, EnrichmentState(control, batches, log), provider, root, "backfill", NOW,
                               PROVIDER_KEY, batch_rows=rows)
     return state.control
+
+
+def title_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider titles spelled like those of movies that no lookup matched, for someone to settle."""
+    return matching.title_match_candidates(*tables(spark, data_dir, "fetch_control", "provider_responses"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import ingest
+from marquee.operators import ingest, restatements
 from marquee.plans.common import table, tables
 from marquee.schemas import REVENUE_STORE
 from marquee.session import work_dir
@@ -73,6 +73,12 @@ def ingest_revenue_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_back(spark, out, REVENUE_STORE.fieldNames(), REVENUE_STORE)
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the daily files restated each date's total revenue, so that any past report can be explained."""
+    store, feed = tables(spark, data_dir, "revenue_store", "revenue_feed")
+    return restatements.revenue_restatements(store, ingest.daily_file_updates(feed))
+
+
 def store_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of the declared NOT NULL columns of the store and the attempt log."""
     store, log = tables(spark, data_dir, "revenue_store", "fetch_attempts")

@@ -125,6 +125,29 @@ SELECT v.source_file, v.status,
 FROM ({FILE_VALIDATION_CTE}) v LEFT JOIN counts c USING (source_file)
 """
 
+# The store is put together anew after every file, and each date is summed over it.
+REVENUE_RESTATEMENTS = f"""
+WITH e AS ({_EVENTS}),
+files AS (SELECT DISTINCT ord FROM e UNION SELECT ''),
+spans AS (SELECT id, date, revenue, ord, lead(ord) OVER (PARTITION BY id ORDER BY ord) AS next_ord FROM e),
+days AS (SELECT DISTINCT date FROM e),
+totals AS (
+  SELECT d.date, f.ord, sum(s.revenue) AS total
+  FROM days d CROSS JOIN files f
+  LEFT JOIN spans s ON s.date = d.date AND s.ord <= f.ord AND (s.next_ord IS NULL OR s.next_ord > f.ord)
+  GROUP BY d.date, f.ord
+),
+turns AS (
+  SELECT *, total IS DISTINCT FROM lag(total) OVER (PARTITION BY date ORDER BY ord) AS turns FROM totals
+),
+versions AS (
+  SELECT *, lead(ord) OVER (PARTITION BY date ORDER BY ord) AS until_file FROM turns WHERE turns
+)
+SELECT date AS revenue_date, row_number() OVER w AS version_no, nullif(ord, '') AS since_file, until_file,
+  CAST(total AS DECIMAL(38,9)) AS total_revenue, CAST(total - lag(total) OVER w AS DECIMAL(38,9)) AS revenue_change
+FROM versions WHERE total IS NOT NULL WINDOW w AS (PARTITION BY date ORDER BY ord)
+"""
+
 STORE_CONTRACT_CHECK = """
 SELECT 'revenue_store' AS table_name, column_name, CAST(null_count AS BIGINT) AS null_count FROM (
   SELECT count(*) FILTER (WHERE id IS NULL) AS id, count(*) FILTER (WHERE date IS NULL) AS date,

@@ -82,3 +82,9 @@ def approx_revenue_quantiles_by_distributor(spark: SparkSession, data_dir: str)
 def movie_first_week_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's revenue in its first seven days, the opening figure of the detail page."""
     return reports.first_week_revenue(_star(spark, data_dir)["report_movie_revenue"])
+
+
+def revenue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's runs of days with revenue rows and the gaps between, to spot missing data and re-releases."""
+    s = _star(spark, data_dir)
+    return reports.revenue_gaps(s["fact_daily_revenue"], s["titles"])

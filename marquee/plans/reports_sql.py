@@ -115,3 +115,20 @@ SELECT movie_key, min(movie_title) AS movie_title, first_date,
   CAST(sum(revenue) AS DECIMAL(38,9)) AS first_week_revenue, count(DISTINCT revenue_date) AS reported_days
 FROM r WHERE revenue_date <= first_date + 6 GROUP BY movie_key, first_date
 """
+
+REVENUE_GAPS = f"""
+WITH days AS (
+  SELECT movie_key, min(movie_title) AS movie_title, revenue_date, sum(revenue) AS revenue
+  FROM ({REPORT_CTE}) WHERE movie_key IS NOT NULL GROUP BY movie_key, revenue_date
+), marked AS (
+  SELECT *, revenue_date - lag(revenue_date) OVER w IS DISTINCT FROM 1 AS starts FROM days
+  WINDOW w AS (PARTITION BY movie_key ORDER BY revenue_date)
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY movie_key ORDER BY revenue_date) AS run FROM marked
+), runs AS (
+  SELECT movie_key, min(movie_title) AS movie_title, min(revenue_date) AS first_date, max(revenue_date) AS last_date,
+    count(*) AS day_count, CAST(sum(revenue) AS DECIMAL(38,9)) AS revenue
+  FROM numbered GROUP BY movie_key, run
+)
+SELECT *, CAST(lead(first_date) OVER (PARTITION BY movie_key ORDER BY first_date) - last_date - 1 AS BIGINT) AS gap_days FROM runs
+"""

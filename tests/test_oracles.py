@@ -24,6 +24,8 @@ CASES = {
     "late_revenue_rows": (ingest.late_revenue_rows, ingest_sql.LATE_REVENUE_ROWS),
     "revenue_change_audit": (ingest.revenue_change_audit, ingest_sql.REVENUE_CHANGE_AUDIT),
     "ingest_revenue_files": (ingest.ingest_revenue_files, ingest_sql.INGEST_REVENUE_FILES),
+    "revenue_restatements": (ingest.revenue_restatements, ingest_sql.REVENUE_RESTATEMENTS),
+    "revenue_gaps": (reports.revenue_gaps, reports_sql.REVENUE_GAPS),
     "store_contract_check": (ingest.store_contract_check, ingest_sql.STORE_CONTRACT_CHECK),
     "movie_identities": (identity.movie_identities, identity_sql.MOVIE_IDENTITIES),
     "identity_key_collisions": (identity.identity_key_collisions, identity_sql.IDENTITY_KEY_COLLISIONS),
