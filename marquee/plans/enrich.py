@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -107,8 +109,8 @@ def _write(df: DataFrame, path: str, schema) -> DataFrame:
 
 
 def fetch_new_batches(spark: SparkSession, control: DataFrame, batches: DataFrame, provider: DataFrame,
-                      files_root: str, now, secret: str | None) -> tuple[DataFrame, DataFrame]:
-    """Fetch every 'creating' batch that has no file yet, save its file and update the ledger.
+                      files_root: str, now, secret: str | None, run_id: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fetch every 'creating' batch, or those of run ``run_id``, that has no file yet, save its file and update the ledger.
 
     Returns (attempts of all 'creating' batches read back from their files, next
     ledger). A batch whose ledger row names a saved file is read back, not
@@ -116,6 +118,7 @@ def fetch_new_batches(spark: SparkSession, control: DataFrame, batches: DataFram
     claimed movies gets an error in the ledger and stays 'creating'.
     """
     creating = batches.where(F.col("status") == enrich.CREATING)
+    creating = creating if run_id is None else creating.where(F.col("run_id") == run_id)
     earlier = [read_batch_files(spark, root) for root in batch_roots(creating) if root != files_root]
     creating = creating.select("batch_id")
     found = reduce(DataFrame.unionByName, earlier, read_batch_files(spark, files_root))
@@ -231,7 +234,8 @@ def claim_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_enrichment(spark: SparkSession, state: EnrichmentState, provider: DataFrame, root: str, run_id: str, now,
                    secret: str | None, batch_rows: DataFrame | None = None, max_batches: int | None = None,
                    size: int = enrich.DEFAULT_BATCH_SIZE, daily_budget: int = enrich.DEFAULT_DAILY_BUDGET,
-                   run_budget: int = enrich.DEFAULT_RUN_BUDGET) -> tuple[EnrichmentState, int]:
+                   run_budget: int = enrich.DEFAULT_RUN_BUDGET, finish_others: bool = True, first_number: int = 0,
+                   on_fetched: Callable[[str], None] | None = None) -> tuple[EnrichmentState, int]:
     """Claim, fetch and finalize batches until nothing is claimed or a batch asks to stop.
 
     An interrupted run is resumed first: batches left 'creating' are fetched,
@@ -239,15 +243,22 @@ def run_enrichment(spark: SparkSession, state: EnrichmentState, provider: DataFr
     saves the queue rows it changed, the newly logged attempts and the ledger
     under ``root``, a new folder. A claim is saved before its movies are looked
     up, so a stopped run goes on from ``last_state`` without asking twice.
-    Returns the final state and the number of batches run.
+    Without ``finish_others``, unfinished batches of other runs stay as they are.
+    ``on_fetched`` is told each new batch whose answers are saved but not yet
+    applied. Returns the final state and the number of batches run.
     """
     enrich.check_claim_parameters(size, daily_budget, run_budget)
     files = f"{root}/files"
     pending_rows = batch_rows if batch_rows is not None else spark.createDataFrame([], BATCH_ATTEMPTS)
-    fetched, ledger = fetch_new_batches(spark, state.control, state.batches, provider, files, now, secret)
+    fetched, ledger = fetch_new_batches(spark, state.control, state.batches, provider, files, now, secret,
+                                        None if finish_others else run_id)
     pending_rows = pending_rows.unionByName(fetched.select(*BATCH_ATTEMPTS.fieldNames()))
-    _finalize_step(EnrichmentState(state.control, ledger, state.log), pending_rows, now, root, 0)
-    ran, first = 0, enrich.next_batch_number(state.batches, run_id)
+    only_batch = None
+    if not finish_others:  # batches run one by one, so at most one of the run's own is unfinished
+        own = ledger.where((F.col("run_id") == run_id) & F.col("status").isin(enrich.FETCHED)).select("batch_id").first()
+        only_batch = own["batch_id"] if own else ""
+    _finalize_step(EnrichmentState(state.control, ledger, state.log), pending_rows, now, root, 0, only_batch)
+    ran, first = 0, max(first_number, enrich.next_batch_number(state.batches, run_id))
     while max_batches is None or ran < max_batches:
         step, batch_id = 2 * ran + 1, enrich.batch_name(run_id, first + ran)
         now_state = last_state(spark, root, state.log, step - 1)
@@ -258,6 +269,8 @@ def run_enrichment(spark: SparkSession, state: EnrichmentState, provider: DataFr
         if claimed.isEmpty():
             return last_state(spark, root, state.log, step), ran
         attempts, batches = fetch_batch(spark, claimed, batches, provider, batch_id, files, now, secret, new_batch=True)
+        if on_fetched is not None:
+            on_fetched(batch_id)
         ledger = _finalize_step(EnrichmentState(claimed, batches, now_state.log),
                                 attempts.select(*BATCH_ATTEMPTS.fieldNames()), now, root, step + 1, batch_id)
         ran += 1
@@ -287,6 +300,20 @@ def _finalize_step(state: EnrichmentState, rows: DataFrame, now, root: str, step
         rows.unpersist()
 
 
+def resumed_state(spark: SparkSession, state: EnrichmentState, folders: list[str]) -> EnrichmentState:
+    """Where the runs that saved their steps under ``folders``, each going on from the one before, left ``state``.
+
+    A run that was stopped before its first step was finished changed nothing.
+    """
+    for folder in folders:
+        try:
+            state = last_state(spark, folder, state.log)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+    return state
+
+
 def last_state(spark: SparkSession, root: str, log: DataFrame, step: int | None = None) -> EnrichmentState:
     """The tables after a step of the run that saved its steps under ``root``, by default its last finished one.
 

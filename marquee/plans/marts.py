@@ -76,6 +76,11 @@ def write_marts(spark: SparkSession, layers: dict[str, DataFrame], root: str) ->
     layers["dim_distributor"].write.parquet(f"{root}/dim_distributor")
     partitioned_table_sink(layers["fact_daily_revenue"], f"{root}/fact_daily_revenue", time_col="revenue_date",
                            cluster_by=["movie_key", "distributor_key"])
+    return read_marts(spark, layers, root)
+
+
+def read_marts(spark: SparkSession, layers: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """The tables that ``write_marts`` left under ``root``, and the reports over them. ``layers`` only give schemas."""
     silver = read_back(spark, f"{root}/silver_revenue", marts.SILVER_REVENUE_COLUMNS, layers["silver_revenue"].schema)
     movies = read_back(spark, f"{root}/silver_movies", marts.SILVER_MOVIES_COLUMNS, layers["silver_movies"].schema)
     dmovie = read_back(spark, f"{root}/dim_movie", marts.DIM_MOVIE_COLUMNS, layers["dim_movie"].schema)

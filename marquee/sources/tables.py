@@ -2,8 +2,9 @@
 
 A table lives at ``<root>/<name>.parquet`` (a file or a folder of part files).
 It is always read with its declared schema, so columns keep their types and a
-projection only scans the columns it needs. A table that does not exist yet
-reads as empty, which lets a first run start from nothing.
+projection only scans the columns it needs. In the folder of a job that works in
+steps, a table lies where its record says. A table that does not exist yet reads
+as empty, which lets a first run start from nothing.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.schemas import REQUIRED_COLUMNS, TABLES
+from marquee.sources.steps import Steps
 
 
 def table_path(root: str, name: str) -> str:
@@ -25,9 +27,11 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
     try:
         return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.fieldNames())
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+    for path in Steps(spark, root).started(name):
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return spark.createDataFrame([], schema)
 
 
 def null_violations(df: DataFrame, table_name: str, required: list[str] | None = None) -> DataFrame:

@@ -6,9 +6,10 @@ import os
 
 import pytest
 
-from marquee.plans import enrich
+from marquee.plans import daily, enrich
 from marquee.plans.common import NOW, PROVIDER_KEY, tables
 from marquee.session import work_dir
+from marquee.sources.steps import Steps
 from tests.conftest import data_root
 
 
@@ -43,3 +44,40 @@ def test_a_run_stopped_after_fetching_asks_nothing_twice(spark, monkeypatch):
     assert len(ids) == len(set(ids)) and {"omdb_run_0", "omdb_run_1"} <= set(ids)
     assert state.batches.where("batch_id = 'omdb_run_0'").first()["status"] == "loaded"
     assert state.control.count() == control.count()
+
+
+def test_a_restarted_day_ends_like_one_without_a_stop(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    roots = {stop: work_dir(spark, "restarted_day") for stop in (True, False)}
+    found = {stop: sorted(map(repr, daily.queue_after_run(spark, data_dir, root, stop).collect())) for stop, root in roots.items()}
+    assert found[True] == found[False] != []
+
+    states = {stop: [(r["run_status"], r["error"]) for r in daily.run_states(spark, root).orderBy("recorded_at").collect()] for stop, root in roots.items()}
+    assert states[False] == [("partial", None)]
+    assert states[True] == [("failed", "DrillStop: Stopped after fetching omdb_run_restart_1"), ("partial", None)]
+    given, = tables(spark, data_dir, "fetch_batches")
+    for root in roots.values():
+        log, batches = tables(spark, root, "fetch_attempts", "fetch_batches")
+        assert log.count() == log.select("attempt_id").distinct().count()
+        assert given.exceptAll(batches).isEmpty()  # batches of other runs stay as they are
+        steps = [r["step"] for r in spark.read.parquet(f"{root}/steps").collect() if r["step"] != "enrichment"]
+        assert len(steps) == len(set(steps))
+    attempts = [sorted(tuple(r) for r in tables(spark, root, "fetch_attempts")[0].groupBy("batch_id", "source_movie_id", "requested_year").count().collect()) for root in roots.values()]
+    assert attempts[0] == attempts[1]
+
+
+def test_a_finished_step_is_not_repeated(spark):
+    steps, made = Steps(spark, work_dir(spark, "steps")), []
+
+    def make():
+        made.append(len(made))
+        return spark.range(3)
+
+    def stop(df, path):
+        df.write.parquet(path)
+        raise OSError("stopped before the step was recorded")
+
+    with pytest.raises(OSError):
+        steps.table("numbers", make, write=stop)
+    assert [Steps(spark, steps.root).table("numbers", make).count() for _ in range(3)] == [3, 3, 3] and made == [0, 1]
+    assert steps.started("others") == []
