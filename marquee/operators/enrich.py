@@ -174,6 +174,11 @@ def _ask(entities: DataFrame, answers: DataFrame, attempt_no: int) -> DataFrame:
     return classify(answered, "requested_year").select(*entities.columns, attempt.alias(f"_attempt_{attempt_no}"))
 
 
+def ask_once(entities: DataFrame, provider: DataFrame, secret: str | None) -> DataFrame:
+    """What the provider answers to each entity's title and estimated year, with no second try."""
+    return _ask(entities, _answers(entities, provider, secret), 1).select(*entities.columns, "_attempt_1.*")
+
+
 def lookup(entities: DataFrame, provider: DataFrame, secret: str | None) -> DataFrame:
     """Attempts for every entity: (title, estimated year), then year - 1 only after not_found.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from marquee.operators import enrich, matching
+from marquee.operators import enrich, marts, matching, refresh
 from marquee.plans.common import NOW, PROVIDER_KEY, table, tables
 from marquee.schemas import BATCH_ATTEMPTS, FETCH_ATTEMPTS, FETCH_BATCHES, FETCH_CONTROL
 from marquee.session import work_dir
@@ -353,3 +354,17 @@ def enrichment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider titles spelled like those of movies that no lookup matched, for someone to settle."""
     return matching.title_match_candidates(*tables(spark, data_dir, "fetch_control", "provider_responses"))
+
+
+def refresh_movie_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up every movie with metadata once more, a day after the run clock; returns the written silver movies.
+
+    The new attempts, failed ones too, are written as additions to the attempt log.
+    """
+    log, provider = tables(spark, data_dir, "fetch_attempts", "provider_responses")
+    now, root = NOW.replace(hour=4) + timedelta(days=1), work_dir(spark, "refresh_movie_metadata")
+    latest = marts.latest_successful_attempt(log)
+    attempts = refresh.refresh_attempts(latest, provider, "refresh_" + now.strftime("%Y%m%d"), now, PROVIDER_KEY)
+    attempts = _write(attempts, f"{root}/fetch_attempts_added", FETCH_ATTEMPTS)
+    movies = refresh.refreshed_movies(latest, attempts)
+    return _write(movies, f"{root}/silver_movies", movies.schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import identity
+from marquee.operators import identity, remakes
 from marquee.plans.common import table, tables
 from marquee.schemas import FETCH_CONTROL
 from marquee.session import work_dir
@@ -55,3 +55,15 @@ def orphaned_control_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     control, store = tables(spark, data_dir, "fetch_control", "revenue_store")
     return identity.orphaned_control_rows(control, store)
 
+
+def separate_remakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's movies with keys of their own; the store is written with them, and new movies join the work queue."""
+    store, control = tables(spark, data_dir, "revenue_store", "fetch_control")
+    out = work_dir(spark, "separate_remakes")
+    movies = remakes.separate_remakes(store)
+    movies.write.parquet(f"{out}/movies")
+    movies = spark.read.schema(movies.schema).parquet(f"{out}/movies")
+    identity.stop_on_collision(movies, control)
+    partitioned_table_sink(remakes.stamp_movies(store, movies), f"{out}/revenue_store.parquet", time_col="date", cluster_by=["id"])
+    identity.register_entities(control, movies).write.parquet(f"{out}/fetch_control.parquet")
+    return movies

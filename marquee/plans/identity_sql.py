@@ -54,3 +54,21 @@ SELECT c.source_movie_id, c.source_title, c.status, c.attempt_count,
 FROM fetch_control c
 WHERE NOT EXISTS (SELECT 1 FROM revenue_store s WHERE s.source_movie_id = c.source_movie_id)
 """
+
+SEPARATE_REMAKES = f"""
+WITH r AS (
+  SELECT *, coalesce(date - lag(date) OVER (PARTITION BY title ORDER BY date, id) > 3650, true) AS begins
+  FROM revenue_store WHERE title IS NOT NULL
+), numbered AS (
+  SELECT *, CAST(count(*) FILTER (WHERE begins) OVER (PARTITION BY title ORDER BY date, id) AS BIGINT) AS movie_no FROM r
+), firsts AS (
+  SELECT * FROM numbered WHERE begins
+), sums AS (
+  SELECT title, movie_no, max(date) AS last_revenue_date, count(*) AS row_count, CAST(sum(revenue) AS DECIMAL(38,9)) AS revenue
+  FROM numbered GROUP BY title, movie_no
+)
+SELECT f.title AS source_title, f.movie_no, {movie_key('f.title', 'f.date', 'f.distributor')} AS source_movie_id,
+  f.date AS first_revenue_date, f.distributor AS first_distributor, CAST(year(f.date) AS BIGINT) AS estimated_release_year,
+  s.last_revenue_date, s.row_count, s.revenue
+FROM firsts f JOIN sums s USING (title, movie_no)
+"""

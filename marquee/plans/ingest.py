@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import ingest, restatements
+from marquee.operators.identity import derive_identities, register_movies, stamp_keys
 from marquee.plans.common import table, tables
+from marquee.plans.identity import written_identities
 from marquee.schemas import REVENUE_STORE
 from marquee.session import work_dir
-from marquee.sources.csv import read_csv_files
+from marquee.sources.csv import file_names, read_csv_files
 from marquee.sources.sinks import partitioned_table_sink, read_back
 from marquee.sources.tables import null_violations
 
@@ -39,6 +41,33 @@ def load_revenue_csv(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
+def ingest_revenue_csv(spark: SparkSession, folder: str, store: DataFrame, control: DataFrame) -> DataFrame:
+    """Take the revenue CSV files under ``folder`` all the way into ``store`` and register their titles.
+
+    Files apply in name order. One that can't be read, has no records or breaks
+    a rule changes nothing and is listed with the reason in the table
+    ``failed_files``. Store and work queue are written next to it.
+    """
+    out = work_dir(spark, "ingest_revenue_csv")
+    rows, unread = read_csv_files(spark, folder, f"{out}/records")
+    validation = ingest.validate_files(rows)
+    validation.write.parquet(f"{out}/file_validation")
+    validation = spark.read.schema(validation.schema).parquet(f"{out}/file_validation")
+    failed = unread.unionByName(validation.where("error IS NOT NULL").select("source_file", "error"))
+    known = unread.select("source_file").union(validation.select("source_file"))
+    empty = file_names(spark, folder).join(known, "source_file", "left_anti").withColumn("error", F.lit(ingest.ERROR_EMPTY))
+    failed.unionByName(empty).write.parquet(f"{out}/failed_files")
+
+    merged = ingest.upsert_changed(store, ingest.daily_file_updates(rows, validation))
+    merged.write.parquet(f"{out}/merged_store")
+    merged = spark.read.schema(REVENUE_STORE).parquet(f"{out}/merged_store")
+    identities = written_identities(spark, merged, f"{out}/identities")
+    stamped, queue = register_movies(merged, control, identities)
+    partitioned_table_sink(stamped, f"{out}/revenue_store.parquet", time_col="date", cluster_by=["id"])
+    queue.write.parquet(f"{out}/fetch_control.parquet")
+    return read_back(spark, f"{out}/revenue_store.parquet", REVENUE_STORE.fieldNames(), REVENUE_STORE)
+
+
 def typed_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row with date, revenue and theaters parsed; text columns verbatim."""
     return ingest.type_rows(table(spark, data_dir, "revenue_feed"))
@@ -91,8 +120,6 @@ def migrate_store(spark: SparkSession, old_store: DataFrame) -> DataFrame:
     Declared columns the old table lacks are added as NULL (columns it has keep
     their values, cast to the declared type); extra old columns are dropped.
     """
-    from marquee.operators.identity import derive_identities, stamp_keys
-
     present = set(old_store.columns)
     aligned = old_store.select(*[
         (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)

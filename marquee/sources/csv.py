@@ -41,6 +41,18 @@ def _columns() -> list[Column]:
     return [*map(F.col, names), F.when(F.endswith(F.col(last), F.lit("\r")), cut).otherwise(F.col(last)).alias(last)]
 
 
+def _below(folder: str) -> Column:
+    """A file's path below ``folder``."""
+    scheme = "^[A-Za-z][A-Za-z0-9+.-]*:/*"
+    start = len(re.sub(scheme, "/", folder).rstrip("/")) + 2
+    return F.substr(F.regexp_replace("_metadata.file_path", scheme, "/"), F.lit(start)).alias("source_file")
+
+
+def file_names(spark: SparkSession, folder: str) -> DataFrame:
+    """``source_file`` of every file under ``folder``, empty ones included; their content is not read."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select(_below(folder))
+
+
 def read_csv_files(spark: SparkSession, folder: str, staged: str) -> tuple[DataFrame, DataFrame]:
     """Rows of every sound revenue CSV file under ``folder``, and the other files with the reason: (rows, failed).
 
@@ -50,9 +62,7 @@ def read_csv_files(spark: SparkSession, folder: str, staged: str) -> tuple[DataF
     Records are parsed once, into a new table at ``staged``. One task streams
     each file, because only its start tells which line breaks are inside quotes.
     """
-    scheme = "^[A-Za-z][A-Za-z0-9+.-]*:/*"
-    below = len(re.sub(scheme, "/", folder).rstrip("/")) + 2
-    name = F.substr(F.regexp_replace("_metadata.file_path", scheme, "/"), F.lit(below)).alias("source_file")
+    name = _below(folder)
     records = (
         spark.read.schema(T.StructType([*RAW_REVENUE.fields, T.StructField("broken", T.StringType())]))
         .options(**CSV_OPTIONS, multiLine=True, mode="PERMISSIVE", columnNameOfCorruptRecord="broken", recursiveFileLookup=True)

@@ -31,6 +31,7 @@ CASES = {
     "identity_key_collisions": (identity.identity_key_collisions, identity_sql.IDENTITY_KEY_COLLISIONS),
     "stamp_movie_keys": (identity.stamp_movie_keys, identity_sql.STAMP_MOVIE_KEYS),
     "register_movies": (identity.register_movies, identity_sql.REGISTER_MOVIES),
+    "separate_remakes": (identity.separate_remakes, identity_sql.SEPARATE_REMAKES),
     "orphaned_control_rows": (identity.orphaned_control_rows, identity_sql.ORPHANED_CONTROL_ROWS),
     "classify_provider_responses": (enrich.classify_provider_responses, enrich_sql.CLASSIFY_PROVIDER_RESPONSES),
     "redact_provider_bodies": (enrich.redact_provider_bodies, enrich_sql.REDACT_PROVIDER_BODIES),

@@ -46,3 +46,26 @@ def test_an_attempt_in_two_batches_is_logged_once(spark):
     new = spark.createDataFrame(rows, StructType([*BATCH_ATTEMPTS, StructField("_uri", StringType())]))
     found = enrich.new_log_rows(spark.createDataFrame([], FETCH_ATTEMPTS), new, None).collect()
     assert [r["batch_id"] for r in found] == ["b1"]
+
+
+def test_a_failed_refresh_keeps_a_movies_metadata(spark):
+    import datetime as dt
+    import json
+
+    from marquee.operators import refresh
+    from marquee.schemas import FETCH_ATTEMPTS
+
+    # Made-up answers: movie 1 has a new rating, 2 is now unknown, 3 was never asked for this year again.
+    body = lambda **f: json.dumps({"Response": "True", "Type": "movie", "imdbID": "tt1", "Year": "2001", "Title": "T", "imdbRating": "7.1"} | f)
+    old, now = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 2, 4)
+    names = FETCH_ATTEMPTS.fieldNames()
+    row = lambda key, title: {"attempt_id": f"a{key}", "batch_id": "b", "run_id": "r", "source_movie_id": key, "requested_title": title, "requested_year": 2001,
+                              "requested_at": old, "outcome": "succeeded", "is_final": True, "payload": body(Genre="Drama"), "loaded_at": old}
+    latest = spark.createDataFrame([tuple(row(k, t).get(c) for c in names) for k, t in ((1, "one"), (2, "two"), (3, "three"))], FETCH_ATTEMPTS)
+    provider = [("one", 2001, 200, body(imdbRating="8.2", key=SECRET), False), ("two", 2001, 200, '{"Response":"False","Error":"Movie not found!"}', False), ("three", 2000, 200, body(), False)]
+    provider = spark.createDataFrame(provider, "title string, year bigint, http_status bigint, body string, transport_error boolean")
+    attempts = refresh.refresh_attempts(latest, provider, "refresh", now, SECRET)
+    assert {r["source_movie_id"]: r["outcome"] for r in attempts.collect()} == {1: "succeeded", 2: "not_found", 3: "not_found"}
+    assert not any(SECRET in (r["payload"] or "") for r in attempts.collect())
+    found = {r["source_movie_id"]: (float(r["imdb_rating"]), r["genres"], r["omdb_fetched_at"], r["refreshed"]) for r in refresh.refreshed_movies(latest, attempts).collect()}
+    assert found == {1: (8.2, None, now, True), 2: (7.1, "Drama", old, False), 3: (7.1, "Drama", old, False)}
