@@ -7,8 +7,12 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from marquee.operators import marts, quality
 from marquee.plans.common import table, tables
+from marquee.schemas import REVENUE_STORE
 from marquee.session import work_dir
+from marquee.sources.months import read_months, write_months
 from marquee.sources.sinks import partitioned_table_sink, read_back
+from marquee.sources.steps import Steps
+from marquee.sources.tables import listed_months, months_step, read_table
 
 
 def _layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -89,15 +93,47 @@ def read_marts(spark: SparkSession, layers: dict[str, DataFrame], root: str) ->
     # The month column stays on the fact so period filters can prune partitions.
     fact = read_back(spark, f"{root}/fact_daily_revenue", marts.FACT_COLUMNS + ["revenue_date_month"],
                      StructType([*layers["fact_daily_revenue"].schema, StructField("revenue_date_month", DateType())]))
+    return _with_reports(silver, movies, dmovie, ddist, fact)
+
+
+def _with_reports(silver: DataFrame, movies: DataFrame, dmovie: DataFrame, ddist: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
     firsts = marts.first_source_title(silver)
-    report = marts.report_movie_revenue(fact, dmovie, ddist, firsts)
     return {
         "silver_revenue": silver, "silver_movies": movies, "dim_movie": dmovie, "dim_distributor": ddist,
-        "fact_daily_revenue": fact, "first_source_title": firsts, "report_movie_revenue": report,
+        "fact_daily_revenue": fact, "first_source_title": firsts,
+        "report_movie_revenue": marts.report_movie_revenue(fact, dmovie, ddist, firsts),
         "quality_daily": quality.quality_daily(silver, movies),
     }
 
 
+def refresh_marts(spark: SparkSession, steps: Steps, state_dir: str, log: DataFrame) -> dict[str, DataFrame]:
+    """The silver and gold tables of a run and the reports over them, brought up to date from those in ``state_dir``.
+
+    A revenue row's silver and fact rows depend on that row alone. So the run
+    makes them only for the months of the store that it wrote itself, and lists
+    the earlier folders for all others. Use ``build_marts`` to make every month
+    again, such as after a change of the cleaning rules.
+    """
+    now = listed_months(spark, steps.root, "revenue_store")
+    before = listed_months(spark, state_dir, "revenue_store")
+
+    def by_month(name: str, cluster_by: list[str]) -> DataFrame:
+        made = {m["month"]: m for m in listed_months(spark, state_dir, name)}
+        # A month without its mart, as after a run that stopped early, is made now.
+        kept = {m["month"]: made[m["month"]] for m in now if m in before and m["month"] in made}
+        store = read_months(spark, [m for m in now if m["month"] not in kept], REVENUE_STORE)
+        layer = marts.build_layers(store, log)[name]
+        steps.table(months_step(name), lambda: write_months(layer, steps.new_path(name), "revenue_date", cluster_by, list(kept.values())))
+        return read_table(spark, steps.root, name, layer.schema)
+
+    silver = by_month("silver_revenue", ["source_movie_id"])
+    fact = by_month("fact_daily_revenue", ["movie_key", "distributor_key"])
+    movies = steps.table("silver_movies", lambda: marts.silver_movies(log))
+    dmovie = steps.table("dim_movie", lambda: marts.dim_movie(movies))
+    ddist = steps.table("dim_distributor", lambda: marts.dim_distributor(silver))
+    return _with_reports(silver, movies, dmovie, ddist, fact)
+
+
 def publish_views(built: dict[str, DataFrame], store: DataFrame) -> None:
     """Register the reports as temporary views for SQL users and dashboards."""
     built["report_movie_revenue"].createOrReplaceTempView("report_movie_revenue")

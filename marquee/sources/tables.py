@@ -3,17 +3,18 @@
 A table lives at ``<root>/<name>.parquet`` (a file or a folder of part files).
 It is always read with its declared schema, so columns keep their types and a
 projection only scans the columns it needs. In the folder of a job that works in
-steps, a table lies where its record says. A table that does not exist yet reads
+steps, a table lies where its record says, whole or month by month. A table that does not exist yet reads
 as empty, which lets a first run start from nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.schemas import REQUIRED_COLUMNS, TABLES
+from marquee.sources.months import MONTH_LIST, read_months
 from marquee.sources.steps import Steps
 
 
@@ -31,7 +32,17 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
             raise
     for path in Steps(spark, root).started(name):
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    return spark.createDataFrame([], schema)
+    return read_months(spark, listed_months(spark, root, name), schema)
+
+
+def months_step(name: str) -> str:
+    """The step that lists the month folders of table ``name``."""
+    return f"{name}_months"
+
+
+def listed_months(spark: SparkSession, root: str, name: str) -> list[Row]:
+    """The month folders of table ``name`` in a job's folder; none if it isn't kept by month."""
+    return [row for path in Steps(spark, root).started(months_step(name)) for row in spark.read.schema(MONTH_LIST).parquet(path).collect()]
 
 
 def null_violations(df: DataFrame, table_name: str, required: list[str] | None = None) -> DataFrame:
