@@ -215,22 +215,56 @@ def approx_revenue_quantiles_by_distributor(store: DataFrame, accuracy: int = 20
     )
 
 
-def first_week_revenue(report: DataFrame) -> DataFrame:
-    """Each movie's revenue in its first seven days on screen, and on how many of them it has rows.
+def title_sketches(store: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Per month, a sketch of its distinct titles. Sketches of any months can be merged; one takes at most 2^``log2_size`` bytes."""
+    return store.groupBy(month_of(F.col("date")).alias("month")).agg(F.hll_sketch_agg("title", log2_size).alias("titles"))
+
+
+def titles_on_screen(sketches: DataFrame, months: int = 12) -> DataFrame:
+    """Per month: estimated distinct titles in it, and in the ``months`` months that end with it, from ``title_sketches``."""
+    later = F.explode(F.sequence(F.lit(0), F.lit(months - 1)))
+    ends = sketches.select("month", "titles", later.alias("later")).select(
+        F.add_months("month", F.col("later")).alias("month"), "titles", (F.col("later") == 0).alias("own")
+    )
+    return ends.groupBy("month").agg(
+        F.hll_sketch_estimate(F.first(F.when(F.col("own"), F.col("titles")), ignorenulls=True)).alias("approx_titles"),
+        F.hll_sketch_estimate(F.hll_union_agg("titles")).alias("approx_titles_in_period"),
+    ).where("approx_titles IS NOT NULL")
 
-    The report is summed by movie and day first, so only days meet per movie.
+
+def revenue_cube(silver: DataFrame) -> DataFrame:
+    """Revenue and rows by month and distributor, by each alone, and in total.
+
+    ``by_month`` and ``by_distributor`` say what a row is for, which tells rows
+    without a distributor from totals over all of them. Revenue is summed at the
+    finest level first, so that only those sums are copied for each level.
     """
-    days = report.where("movie_key IS NOT NULL").groupBy("movie_key", "revenue_date").agg(
-        F.sum("revenue").alias("revenue"), F.min("movie_title").alias("movie_title")
+    finest = silver.groupBy(month_of(F.col("revenue_date")).alias("month"), "distributor").agg(
+        F.sum("revenue").alias("revenue"), F.count("*").alias("row_count")
     )
+    return finest.cube("month", "distributor").agg(
+        (F.grouping("month") == 0).alias("by_month"),
+        (F.grouping("distributor") == 0).alias("by_distributor"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.sum("row_count").alias("row_count"),
+    ).select("by_month", "by_distributor", "month", "distributor", "revenue", "row_count")
+
+
+def first_week_revenue(fact: DataFrame, titles: DataFrame) -> DataFrame:
+    """Each movie's revenue in its first seven days on screen, and on how many of them it has rows.
+
+    The fact is summed by movie and day first, so only days meet per movie, and
+    titles are attached to one row for each movie.
+    """
+    days = fact.where("movie_key IS NOT NULL").groupBy("movie_key", "revenue_date").agg(F.sum("revenue").alias("revenue"))
     first = F.min("revenue_date").over(Window.partitionBy("movie_key"))
     week = days.withColumn("first_date", first).where(F.datediff("revenue_date", "first_date") < 7)
-    return week.groupBy("movie_key").agg(
-        F.min("movie_title").alias("movie_title"),
+    movies = week.groupBy("movie_key").agg(
         F.min("first_date").alias("first_date"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,9)").alias("first_week_revenue"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("first_week_revenue"),
         F.count(F.lit(1)).alias("reported_days"),
     )
+    return _attach_title(movies, titles).select("movie_key", "movie_title", "first_date", "first_week_revenue", "reported_days")
 
 
 def revenue_gaps(fact: DataFrame, titles: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import ingest, restatements
-from marquee.operators.identity import derive_identities, register_movies, stamp_keys
+from marquee.operators.identity import register_movies, stamp_keys
 from marquee.plans.common import table, tables
 from marquee.plans.identity import written_identities
 from marquee.schemas import REVENUE_STORE
@@ -125,4 +125,4 @@ def migrate_store(spark: SparkSession, old_store: DataFrame) -> DataFrame:
         (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in REVENUE_STORE.fields
     ])
-    return stamp_keys(aligned, derive_identities(aligned))
+    return stamp_keys(aligned, written_identities(spark, aligned, work_dir(spark, "migrate_store")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import marts, reports
 from marquee.plans.common import PERIOD_END, PERIOD_START, table, tables
+from marquee.session import work_dir
 
 
 def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -81,10 +82,28 @@ def approx_revenue_quantiles_by_distributor(spark: SparkSession, data_dir: str)
 
 def movie_first_week_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's revenue in its first seven days, the opening figure of the detail page."""
-    return reports.first_week_revenue(_star(spark, data_dir)["report_movie_revenue"])
+    s = _star(spark, data_dir)
+    return reports.first_week_revenue(s["fact_daily_revenue"], s["titles"])
 
 
 def revenue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's runs of days with revenue rows and the gaps between, to spot missing data and re-releases."""
     s = _star(spark, data_dir)
     return reports.revenue_gaps(s["fact_daily_revenue"], s["titles"])
+
+
+def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by month and distributor with all subtotals, the data behind a pivot table."""
+    return reports.revenue_cube(marts.silver_revenue(table(spark, data_dir, "revenue_store")))
+
+
+def stored_title_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated titles on screen in each month and in the year that ends with it.
+
+    Monthly sketches are written once; a period of any length then reads them
+    and not the revenue rows.
+    """
+    out = work_dir(spark, "title_sketches")
+    sketches = reports.title_sketches(table(spark, data_dir, "revenue_store"))
+    sketches.write.parquet(out)
+    return reports.titles_on_screen(spark.read.schema(sketches.schema).parquet(out))

@@ -132,3 +132,10 @@ WITH days AS (
 )
 SELECT *, CAST(lead(first_date) OVER (PARTITION BY movie_key ORDER BY first_date) - last_date - 1 AS BIGINT) AS gap_days FROM runs
 """
+
+REVENUE_CUBE = f"""
+WITH r AS (SELECT date_trunc('month', date)::DATE AS month, {clean_distributor("distributor")} AS distributor, revenue FROM revenue_store)
+SELECT grouping(month) = 0 AS by_month, grouping(distributor) = 0 AS by_distributor, month, distributor,
+  CAST(sum(revenue) AS DECIMAL(38,9)) AS revenue, count(*) AS row_count
+FROM r GROUP BY CUBE (month, distributor)
+"""

@@ -26,6 +26,7 @@ CASES = {
     "ingest_revenue_files": (ingest.ingest_revenue_files, ingest_sql.INGEST_REVENUE_FILES),
     "revenue_restatements": (ingest.revenue_restatements, ingest_sql.REVENUE_RESTATEMENTS),
     "revenue_gaps": (reports.revenue_gaps, reports_sql.REVENUE_GAPS),
+    "revenue_cube": (reports.revenue_cube, reports_sql.REVENUE_CUBE),
     "store_contract_check": (ingest.store_contract_check, ingest_sql.STORE_CONTRACT_CHECK),
     "movie_identities": (identity.movie_identities, identity_sql.MOVIE_IDENTITIES),
     "identity_key_collisions": (identity.identity_key_collisions, identity_sql.IDENTITY_KEY_COLLISIONS),
