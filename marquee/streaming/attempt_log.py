@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from marquee.operators import enrich
 from marquee.schemas import BATCH_ATTEMPTS, FETCH_ATTEMPTS
 from marquee.streaming.common import read_or_empty, run_until_drained
 
+#: Landed files that one micro-batch takes. Each micro-batch reads ledger, work queue and log, so few should do.
+FILES_PER_BATCH = 1000
+
 
 def current_log(spark: SparkSession, base_log: DataFrame, log_dir: str) -> DataFrame:
     """The stored log plus every attempt the stream appended."""
@@ -37,7 +39,7 @@ def _append_batch(spark: SparkSession, rows: DataFrame, base_log: DataFrame, log
 def append_stream(spark: SparkSession, landing_dir: str, log_dir: str, checkpoint_dir: str, base_log: DataFrame,
                   batches: DataFrame, control: DataFrame, now) -> DataFrame:
     """Append every landed valid batch once and return the whole log."""
-    stream = spark.readStream.schema(BATCH_ATTEMPTS).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    stream = spark.readStream.schema(BATCH_ATTEMPTS).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(landing_dir)
     query = (
         stream.select(*BATCH_ATTEMPTS.fieldNames()).writeStream
         .option("checkpointLocation", checkpoint_dir)
@@ -47,6 +49,3 @@ def append_stream(spark: SparkSession, landing_dir: str, log_dir: str, checkpoin
     )
     run_until_drained(query)
     return current_log(spark, base_log, log_dir)
-
-
-
