@@ -19,6 +19,8 @@ from marquee.operators.marts import silver_revenue
 from marquee.schemas import REVENUE_STORE
 from marquee.streaming.common import read_or_empty, run_until_drained
 
+#: Landed files that one micro-batch takes. Busy months arrive in many files.
+FILES_PER_BATCH = 8
 _MONEY_COLUMNS = {"total_revenue", "unmatched_movie_revenue", "revenue_missing_distributor", "revenue_missing_theaters"}
 UPDATES_SCHEMA = T.StructType(
     [T.StructField(c, T.DateType() if c == "revenue_date" else
@@ -46,7 +48,7 @@ def latest_measures(spark: SparkSession, updates_dir: str) -> DataFrame:
 def quality_stream(spark: SparkSession, landing_dir: str, updates_dir: str, checkpoint_dir: str,
                    movies: DataFrame) -> DataFrame:
     """Fold every landed revenue file into the daily measures and return them."""
-    rows = spark.readStream.schema(REVENUE_STORE).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    rows = spark.readStream.schema(REVENUE_STORE).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(landing_dir)
     agg = measures_stream(rows.select(*REVENUE_STORE.fieldNames()), movies)
 
     def write_updates(batch: DataFrame, epoch: int) -> None:
